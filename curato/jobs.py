@@ -605,3 +605,33 @@ def daily_refresh_job(spark: SparkSession, root: str, run_id: str | None = None)
     log.info("run %s: %s", info["run_id"], result.report.first().asDict())
     log.info("models: %s", {r["model"]: r["row_count"] for r in sizes.collect()})
     return result.report
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def ingest_new_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the manifest and apply every complete run in order to a copy of
+    the stored warehouse, republishing the models after each; report the
+    last applied run over the final tables."""
+    from curato.streaming.ingest import IngestState, last_report, start_ingest
+
+    state = IngestState(new_workspace(spark, "ingest"))
+    base = adopt(spark, Warehouse.at(root), f"{state.root}/base")
+    query = start_ingest(spark, root, base, state)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"ingest stream failed: {query.exception()}")
+    return last_report(spark, state)
+
+
+def landing_monitor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the six feeds and keep per-run, per-feed landing counts."""
+    from curato.streaming.monitor import current_health, start_monitor
+
+    state_root = new_workspace(spark, "landing-monitor")
+    query = start_monitor(spark, root, state_root)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"landing monitor failed: {query.exception()}")
+    return current_health(spark, state_root, L.read_manifest(spark, root))

@@ -139,7 +139,9 @@ def apply_batch(
 
     stored = warehouse.tables(spark)
     seen = batch_ex.select("exhibition_id")
-    counts = M.deactivation_counts(stored["exhibition_state"], seen).checkpoint(eager=True)
+    # The stored version is never overwritten (new versions go to new
+    # folders), so the counts can stay lazy and join the final report job.
+    counts = M.deactivation_counts(stored["exhibition_state"], seen)
 
     upserted = M.upsert_exhibitions(stored["exhibition_state"], exhibition_rows(batch_ex), run_ts)
     new_ex = M.mark_inactive(upserted, seen, run_ts)

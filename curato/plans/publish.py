@@ -31,8 +31,11 @@ def publish_models(
     """
     built = MD.build_models(tables, as_of)
     sizes: list[DataFrame] = []
-    for name in MD.STAGING:
-        built[name].createOrReplaceTempView(name)
+    # Staging models are read by several marts: keep them cached while the
+    # marts are written, and release them afterwards.
+    cached = [built[name].persist() for name in MD.STAGING]
+    for name, df in zip(MD.STAGING, cached):
+        df.createOrReplaceTempView(name)
         sizes.append(spark.table(name).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("model"), "row_count"))
     views = {name: spark.table(name) for name in MD.STAGING}
@@ -50,6 +53,12 @@ def publish_models(
             raise ModelBuildError(f"model {name} failed to build") from exc
         sizes.append(spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("model"), "row_count"))
+    staged = [s.first() for s in sizes[: len(MD.STAGING)]]
+    for df in cached:
+        df.unpersist()
+    sizes = [
+        spark.createDataFrame([(r["model"], r["row_count"])], "model string, row_count bigint") for r in staged
+    ] + sizes[len(MD.STAGING):]
     out = sizes[0]
     for s in sizes[1:]:
         out = out.unionByName(s)
