@@ -109,7 +109,7 @@ def upsert_prices(
     b = b.withColumn("crawled_at", _ts(run_ts))
     b = b.select(*target.columns)
     matchable = b.where(~any_null(keys)).select(*keys).distinct()
-    kept = target.join(matchable, list(keys), "left_anti")
+    kept = target.join(matchable, list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(b)
 
 
@@ -131,7 +131,7 @@ def upsert_snapshots(
     day = F.lit(as_of).cast("date")
     b = batch.withColumn("snapshot_date", day).withColumn("crawled_at", _ts(run_ts))
     b = b.select(*target_day.columns)
-    kept = target_day.join(b.select(*keys).distinct(), list(keys), "left_anti")
+    kept = target_day.join(b.select(*keys).distinct(), list(keys), "left_anti").select(*target_day.columns)
     return kept.unionByName(b)
 
 
