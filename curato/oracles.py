@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""SQL statements of what a query returns, for the queries plain SQL can state.
 
 Each `<query>.sql` file beside the code that implements the query is
 written for DuckDB over the same tables, registered as views under their
@@ -12,6 +12,6 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}
