@@ -18,12 +18,14 @@ from curato.sources import landed as L
 
 
 def _usable_objects(feed: DataFrame, payload) -> DataFrame:
-    """Latest ok response per (run_id, key) with its payload variant `d`."""
-    return (
-        L.latest_responses(feed)
-        .select("run_id", "key", payload(L.parsed("body")).alias("d"))
-        .where(F.col("d").isNotNull())
-    )
+    """Latest ok response per (run_id, key) with its payload variant `d`.
+
+    The payload is exploded from a zero-or-one element array instead of
+    being filtered on: a filter would be pushed below the projection and
+    parse every body a second time."""
+    latest = L.latest_responses(feed).select("run_id", "key", L.parsed("body").alias("v"))
+    one_or_none = F.array_compact(F.array(payload(F.col("v"))))
+    return latest.select("run_id", "key", F.explode(one_or_none).alias("d"))
 
 
 # ---------------------------------------------------------------- listing
