@@ -158,6 +158,11 @@ def dim_age_gender_analysis_job(spark: SparkSession, root: str, as_of=None) -> D
     return _models(spark, root, as_of)["dim_age_gender_analysis"]
 
 
+def category_discount_depth_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per category of active exhibitions: discount offer share and depth."""
+    return MD.category_discount_depth(_models(spark, root, as_of)["dim_price_analysis"])
+
+
 def price_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Cheapest, dearest paid option and best discount per exhibition."""
     stg = MD.stg_exhibition_prices(_table(spark, root, "price_option_state"))
@@ -533,6 +538,12 @@ def feed_health_job(spark: SparkSession, root: str) -> DataFrame:
     return MON.feed_health(feeds, L.read_manifest(spark, root))
 
 
+def place_coordinate_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Places with unusable coordinates per run, with the products they host."""
+    return MON.place_coordinate_gaps(P.read_places(_feed(spark, root, "place_feed")),
+                                     P.read_summaries(_feed(spark, root, "summary_feed")))
+
+
 def unwrap_envelope_job(spark: SparkSession, root: str) -> DataFrame:
     """Usability of every detail-feed request of every run."""
     feeds = {name: _feed(spark, root, name) for name in FEEDS}

@@ -258,6 +258,31 @@ def dim_price_analysis(stg_ex: DataFrame, stg_prices: DataFrame) -> DataFrame:
     )
 
 
+def category_discount_depth(price_mart: DataFrame) -> DataFrame:
+    """Per category of active exhibitions (NULL or empty as 기타): how many
+    there are, how many offer a discount type, that share in percent, and
+    the mean and best of their best reconstructed discount rates.
+
+    `price_mart` is `dim_price_analysis`; the grouping has one row per
+    category, so partial aggregation leaves almost nothing to shuffle."""
+    rate = F.col("max_discount_rate")
+    cat = F.col("category")
+    label = F.when(cat.isNull() | (cat == ""), F.lit(C.OTHER_REGION)).otherwise(cat)
+    return price_mart.groupBy(label.alias("category")).agg(
+        F.count("*").alias("exhibitions"),
+        F.count_if(F.col("has_discount")).alias("with_discount"),
+        F.avg(rate.cast("double")).alias("mean_best_discount_rate"),
+        F.max(rate).alias("best_discount_rate"),
+    ).select(
+        "category",
+        "exhibitions",
+        "with_discount",
+        (F.col("with_discount") * F.lit(100.0) / F.col("exhibitions")).alias("discount_share_pct"),
+        "mean_best_discount_rate",
+        "best_discount_rate",
+    )
+
+
 AGE_GENDER_COLUMNS = (
     "exhibition_id", "title", "location", "category", "week_rank", "price_min", "is_currently_on",
     "has_discount", *AGE_COLUMNS, "male_rate", "female_rate", "top_age_group", "gender_dominant",

@@ -124,3 +124,30 @@ def unwrap_envelope(feeds: dict[str, DataFrame]) -> DataFrame:
 
 __all__ = ["FEEDS", "complete_runs", "feed_health", "health_from_identities", "row_identities",
            "run_starts", "unwrap_envelope"]
+
+
+def place_coordinate_gaps(places: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per run, places whose latitude or longitude is unusable (missing, 0
+    or unreadable under the lenient rules), with how many of the run's
+    product summaries name that place, so geocoding fixes can start with
+    the venues hosting most of the catalogue.
+
+    `places` is `read_places` output and `summaries` `read_summaries`
+    output.  The per-place product count is a distinct count, which Spark
+    plans as an aggregate on (run, place, product) before the count, so
+    the hot venue is combined on the map side."""
+    gaps = places.where(F.col("latitude").isNull() | F.col("longitude").isNull())
+    code = F.col("place_code")
+    hosted = (
+        summaries.where(code.isNotNull() & (code != ""))
+        .groupBy("run_id", "place_code")
+        .agg(F.count_distinct("exhibition_id").alias("products"))
+    )
+    return gaps.join(hosted, ["run_id", "place_code"], "left").select(
+        "run_id",
+        "place_code",
+        "address",
+        "latitude",
+        "longitude",
+        F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+    )

@@ -33,3 +33,25 @@ def test_approx_quartiles_are_close_in_rank(spark, data_root, folder):
             ranks = [i + 1 for i, v in enumerate(vals) if v == p]
             assert ranks, f"{loc}: {p} is not a value of the region"
             assert min(abs(r - q * n) for r in ranks) <= slack, (loc, q, p, n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_place_coordinate_gaps_against_plain_python(spark, data_root, folder):
+    from curato.sources import feeds as P
+    from curato.sources import landed as L
+
+    root = str(data_root / folder)
+    places = P.read_places(L.read_feed(spark, root, "place_feed")).collect()
+    summaries = P.read_summaries(L.read_feed(spark, root, "summary_feed")).collect()
+    hosted = defaultdict(set)
+    for s in summaries:
+        if s["place_code"]:
+            hosted[(s["run_id"], s["place_code"])].add(s["exhibition_id"])
+    expected = sorted(
+        (p["run_id"], p["place_code"], len(hosted.get((p["run_id"], p["place_code"]), ())))
+        for p in places if p["latitude"] is None or p["longitude"] is None
+    )
+    got = sorted((r["run_id"], r["place_code"], r["products"])
+                 for r in jobs.place_coordinate_gaps_job(spark, root).collect())
+    assert got == expected
+    assert any(n > 0 for _, _, n in got)
