@@ -122,8 +122,8 @@ def unwrap_envelope(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-__all__ = ["FEEDS", "complete_runs", "feed_health", "health_from_identities", "row_identities",
-           "run_starts", "unwrap_envelope"]
+__all__ = ["FEEDS", "complete_runs", "feed_health", "health_from_identities", "place_coordinate_gaps",
+           "row_identities", "run_starts", "unwrap_envelope"]
 
 
 def place_coordinate_gaps(places: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -191,3 +191,31 @@ def test_booking_stats_object_or_text(feed):
         assert (r["male_rate"], r["female_rate"]) == (30.1, None)
         assert json.loads(r["stats_raw"]) == stats
     assert all(out["E3"][c] is None for c in ("age10_rate", "male_rate", "female_rate"))
+
+
+def test_unwrap_envelope_rules_per_feed(feed):
+    from curato.plans.monitor import unwrap_envelope
+    from curato.schemas import DETAIL_FEEDS
+
+    cases = {
+        "summary_feed": [("ok", envelope({"goodsName": "a"}), True), ("empty", envelope({}), False),
+                         ("upper", envelope({"goodsName": "a"}, message="SUCCESS"), False),
+                         ("html", "<html>oops</html>", False), ("nulldata", envelope(None), False)],
+        "place_feed": [("ok", envelope({"placeAddress": "x"}), True), ("list", envelope([1]), True),
+                       ("blank", envelope(""), False)],
+        "price_feed": [("bare", {"R석": {}}, True), ("bare-empty", {}, False),
+                       ("wrapped", envelope({"R석": {}}), True), ("failed", envelope({"R석": {}}, message="fail"), False)],
+        "best_price_feed": [("empty-array", envelope([]), True), ("object", envelope({"priceGrade": "A"}), False)],
+        "booking_stats_feed": [("text", envelope(json.dumps({"ageGender": {}})), True), ("empty-text", envelope(""), False),
+                               ("object", envelope({"bookingCount": 1}), True)],
+    }
+    frames = {}
+    for name in DETAIL_FEEDS:
+        rows = [response("r1", key, body) for key, body, _ in cases[name]]
+        rows.append(response("r1", "never-ok", "<html>502</html>", ok=False))
+        frames[name] = feed(rows)
+    out = {(r["feed"], r["key"]): (r["has_ok_row"], r["usable"]) for r in unwrap_envelope(frames).collect()}
+    for name, items in cases.items():
+        for key, _, usable in items:
+            assert out[(name, key)] == (True, usable), (name, key)
+        assert out[(name, "never-ok")] == (False, False)
