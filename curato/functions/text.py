@@ -87,22 +87,31 @@ def template_lines(c) -> Column:
     return F.filter(lines, lambda x: (x != "") & ~F.array_contains(headers, x))
 
 
-def split_template(c) -> tuple[Column, Column]:
-    """(hours, notice) of a description template.
-
-    hours is taken from the last line that starts with the viewing-hours
-    label; notice joins every other line with a newline, NULL if none.
-    An empty or missing template gives NULL for both.
+def split_lines(lines, template) -> tuple[Column, Column]:
+    """(hours, notice) from a template's content lines.
+
+    `lines` should be a column already projected with `template_lines`:
+    Spark does not share sub-expressions that hold lambda functions, so
+    building the lines inside the same projection would split the text
+    once for every use below.  hours is taken from the last line that
+    starts with the viewing-hours label; notice joins every other line
+    with a newline, NULL if none.  An empty or missing template gives
+    NULL for both.
     """
-    c = _col(c)
-    lines = template_lines(c)
+    lines, template = _col(lines), _col(template)
     matched = F.filter(lines, lambda x: x.rlike(TEMPLATE_HOURS))
     rest = F.filter(lines, lambda x: ~x.rlike(TEMPLATE_HOURS))
     last = F.try_element_at(matched, F.lit(-1))
     hours = F.regexp_replace(
         F.regexp_extract(last, TEMPLATE_HOURS, 1), rf"(?U)^{_PY_SPACE}+|{_PY_SPACE}+$", ""
     )
-    usable = c.isNotNull() & (c != "")
+    usable = template.isNotNull() & (template != "")
     hours = F.when(usable & (F.size(matched) > 0), hours)
     notice = F.when(usable & (F.size(rest) > 0), F.array_join(rest, "\n"))
     return hours, notice
+
+
+def split_template(c) -> tuple[Column, Column]:
+    """(hours, notice) of a description template, for small inputs; on
+    tables, project `template_lines` first and use `split_lines`."""
+    return split_lines(template_lines(c), c)

@@ -454,8 +454,8 @@ def split_template_job(spark: SparkSession, root: str) -> DataFrame:
     d = F.col("d")
     s = _summaries(spark, root).select(
         "run_id", "exhibition_id", P.V.text_or(P.V.field(d, "displayTemplate"), None).alias("t")
-    )
-    hours, notice = X.split_template("t")
+    ).withColumn("lines", X.template_lines("t"))
+    hours, notice = X.split_lines("lines", "t")
     return s.select("run_id", "exhibition_id", hours.alias("hours"), notice.alias("notice"))
 
 

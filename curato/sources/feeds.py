@@ -183,8 +183,8 @@ def read_summaries(feed: DataFrame, detail_base: str | None = None) -> DataFrame
         ).alias("image_url"),
         V.text_or(V.field(d, "playTime")).alias("_play_time"),
         V.text_or(V.field(d, "displayTemplate"), None).alias("_template"),
-    )
-    t_hours, t_notice = X.split_template(F.col("_template"))
+    ).withColumn("_lines", X.template_lines(F.col("_template")))
+    t_hours, t_notice = X.split_lines(F.col("_lines"), F.col("_template"))
     play = F.col("_play_time")
     hours = F.when(play.isNotNull() & (play != ""), play).when(t_hours.isNotNull(), t_hours).otherwise(play)
     return base.select(
