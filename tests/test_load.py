@@ -5,15 +5,18 @@ run."""
 
 from __future__ import annotations
 
+import os
 import shutil
 import uuid
 from collections import Counter
 
+import pytest
+
 from compare import norm
 from pyspark.sql import functions as F
 
 from curato.plans.batch import Feeds, build_batch
-from curato.plans.load import Warehouse, adopt, apply_batch
+from curato.plans.load import EmptyBatchError, Warehouse, adopt, apply_batch
 from curato.plans.monitor import complete_runs
 from curato.schemas import FEEDS, PRICE_KEY, WAREHOUSE
 from curato.session import new_workspace
@@ -96,3 +99,17 @@ def test_ingest_restart_applies_each_run_once(spark, data_root, tmp_path):
     assert q.exception() is None
     ids = [r["run_id"] for r in state.read_ledger(spark).collect()]
     assert Counter(ids) == Counter({r["run_id"]: 1 for r in runs.collect()})
+
+
+def test_empty_batch_is_refused_before_writing(spark, data_root):
+    root = str(data_root / "sf0.001")
+    run = _first_run(spark, root)
+    ws = new_workspace(spark, "test-empty")
+    wh = adopt(spark, Warehouse.at(root), f"{ws}/base")
+    full = build_batch(Feeds.read(spark, root, run["run_id"]))
+    empty = type(full)(full.exhibitions.limit(0), full.options.limit(0), full.stats.limit(0))
+    before = _snapshot(wh, spark)
+    with pytest.raises(EmptyBatchError):
+        apply_batch(spark, wh, empty, run["as_of"], run["run_ts"], ws, "v-empty")
+    assert not os.path.exists(f"{ws}/v-empty".removeprefix("file:"))
+    assert _snapshot(wh, spark) == before
