@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import quality, simhash
+from curato.llm import language, mixing, pieces, quality, secret_scan, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +23,29 @@ def simhash_job(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, root, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def mixing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words, its source's size and target, and the words that the mix takes of it."""
+    plan = mixing.mixing_plan(_table(spark, root, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document: counts per pattern, a digest of the pattern matches, and all spans."""
+    docs = _table(spark, root, "documents")
+    scan = secret_scan.scanner(docs, secret_scan.learn_formats(docs))
+    return docs.select("doc_id", scan(docs["text"]).alias("s")).select(
+        "doc_id", "s.n_assign", "s.n_access", "s.n_hex", F.sha2(F.col("s.base"), 256).alias("base_sha256"), "s.spans"
+    )
+
+
+def language_job(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language.identify_languages(_table(spark, root, "documents"))
+
+
+def pieces_job(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding restores its text."""
+    return pieces.encode_documents(_table(spark, root, "documents"))
+
