@@ -2,8 +2,9 @@
 
 Jobs that write tables (the daily load, model publishing, the streaming
 ingest) write under the folder the cluster names in `spark.checkpoint.dir`,
-which is shared storage on a cluster.  It is read from the session; the
-library never invents a machine-local folder.
+which is shared storage on a cluster.  Where it is unset, they write under the
+session's warehouse, which is shared too.  The library never invents a
+machine-local folder.
 """
 
 from __future__ import annotations
@@ -14,14 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"
-        )
+    """The shared folder named by `spark.checkpoint.dir`, else `checkpoints` in the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
