@@ -148,8 +148,7 @@ def start_ingest(
     """Start the manifest stream; returns the StreamingQuery."""
     manifest = (
         spark.readStream.schema(MANIFEST_SCHEMA)
-        .option("pathGlobFilter", "crawl_runs*.parquet")
-        .parquet(landing_root)
+        .parquet(f"{landing_root}/crawl_runs*.parquet")
     )
 
     def each_batch(rows: DataFrame, epoch: int) -> None:

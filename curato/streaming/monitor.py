@@ -30,8 +30,7 @@ def start_monitor(spark: SparkSession, landing_root: str, state_root: str, avail
     for feed in FEEDS:
         s = (
             spark.readStream.schema(FEED_SCHEMA)
-            .option("pathGlobFilter", f"{feed}*.parquet")
-            .parquet(landing_root)
+            .parquet(f"{landing_root}/{feed}*.parquet")
         )
         streams.append(s.withColumn("_feed", F.lit(feed)))
     rows = reduce(lambda a, b: a.unionByName(b), streams)
