@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import language, mixing, pieces, quality, secret_scan, simhash
+from curato.llm import language, mixing, pieces, quality, secret_scan, simhash, vectors, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,12 @@ def pieces_job(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding restores its text."""
     return pieces.encode_documents(_table(spark, root, "documents"))
 
+
+def archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, read back from web archives through their index."""
+    return warc.archive_and_read_back(_table(spark, root, "pages"))
+
+
+def vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's near-duplicates of the same label: how many there are, and the smallest vec_id reachable."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings"))
