@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import language, mixing, pieces, quality, secret_scan, simhash, vectors, warc
+from curato.llm import language, mixing, pieces, quality, secret_scan, simhash, toxicity, vectors, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def archive_job(spark: SparkSession, root: str) -> DataFrame:
 def vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's near-duplicates of the same label: how many there are, and the smallest vec_id reachable."""
     return vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents that are not held out."""
+    return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
