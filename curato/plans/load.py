@@ -12,6 +12,7 @@ folder before it replaces the partition.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,10 +154,17 @@ def apply_batch(
         "audience_snapshots": warehouse.paths["audience_snapshots"],
         "rank_snapshots": warehouse.paths["rank_snapshots"],
     })
-    _write(new_ex, out.paths["exhibition_state"])
-    _write(new_prices, out.paths["price_option_state"])
-    replace_snapshot_day(spark, out.paths["audience_snapshots"], AUDIENCE, stats_rows(batch.stats), as_of, run_ts)
-    replace_snapshot_day(spark, out.paths["rank_snapshots"], RANKS, history_rows(batch_ex), as_of, run_ts)
+    audience, ranks = out.paths["audience_snapshots"], out.paths["rank_snapshots"]
+    # The four tables don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(4) as pool:
+        writes = [
+            pool.submit(_write, new_ex, out.paths["exhibition_state"]),
+            pool.submit(_write, new_prices, out.paths["price_option_state"]),
+            pool.submit(replace_snapshot_day, spark, audience, AUDIENCE, stats_rows(batch.stats), as_of, run_ts),
+            pool.submit(replace_snapshot_day, spark, ranks, RANKS, history_rows(batch_ex), as_of, run_ts),
+        ]
+    for write in writes:
+        write.result()
 
     totals = warehouse_counts(out.tables(spark))
     report = _with_counts(totals, counts)

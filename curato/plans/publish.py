@@ -9,6 +9,7 @@ Parquet tables in their presentation order, replacing earlier versions.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +46,26 @@ def publish_models(
         "dim_price_analysis": MD.dim_price_analysis(views["stg_exhibitions"], views["stg_exhibition_prices"]),
         "dim_age_gender_analysis": MD.dim_age_gender_analysis(views["stg_exhibitions"], views["stg_exhibition_stats"]),
     }
-    for name, df in marts.items():
-        path = f"{root.rstrip('/')}/{name}.parquet"
+
+    def write(name: str) -> None:
         try:
-            MD.order_mart(df, name).write.mode("overwrite").parquet(path)
+            MD.order_mart(marts[name], name).write.mode("overwrite").parquet(paths[name])
         except Exception as exc:
             raise ModelBuildError(f"model {name} failed to build") from exc
-        sizes.append(spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("model"), "row_count"))
-    staged = [s.first() for s in sizes[: len(MD.STAGING)]]
-    for df in cached:
-        df.unpersist()
+
+    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in marts}
+    try:
+        staged = [s.first() for s in sizes]
+        # The marts don't depend on each other, so their jobs share the cluster.
+        with ThreadPoolExecutor(len(marts)) as pool:
+            list(pool.map(write, marts))
+    finally:
+        for df in cached:
+            df.unpersist()
+    sizes += [
+        spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+        for name, path in paths.items()
+    ]
     sizes = [
         spark.createDataFrame([(r["model"], r["row_count"])], "model string, row_count bigint") for r in staged
     ] + sizes[len(MD.STAGING):]

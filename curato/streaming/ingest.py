@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ log = logging.getLogger("curato.ingest")
 
 LEDGER_SCHEMA = T.StructType(
     [
+        T.StructField("sequence", T.LongType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("as_of", T.DateType()),
         T.StructField("run_ts", T.TimestampNTZType()),
@@ -63,29 +65,34 @@ class IngestState:
         return f"{self.root}/stream-checkpoint"
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
+        """The recorded runs; none only where no ledger exists yet. Other read errors are raised."""
         try:
             return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def last_applied(self, spark: SparkSession) -> DataFrame:
+        """The ledger row of the run applied last, which need not be the latest run."""
+        applied = self.read_ledger(spark).where(F.col("status") == "applied")
+        return applied.orderBy(F.col("sequence").desc()).limit(1)
+
 
 def _current_warehouse(spark: SparkSession, state: IngestState, base: Warehouse) -> Warehouse:
     """The warehouse after the last applied run (the base one before any)."""
-    last = (
-        state.read_ledger(spark).where(F.col("status") == "applied")
-        .orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).limit(1).collect()
-    )
+    last = state.last_applied(spark).collect()
     if not last:
         return base
     row = last[0]
     return Warehouse({n: row[f"path_{n}"] for n in WAREHOUSE})
 
 
-def _record(spark: SparkSession, state: IngestState, run: dict, epoch: int, status: str,
+def _record(spark: SparkSession, state: IngestState, sequence: int, run: dict, epoch: int, status: str,
             wh: Warehouse, report: dict | None) -> None:
     report = report or {}
     row = {
-        "run_id": run["run_id"], "as_of": run["as_of"], "run_ts": run["run_ts"],
+        "sequence": sequence, "run_id": run["run_id"], "as_of": run["as_of"], "run_ts": run["run_ts"],
         "applied_at_epoch": epoch, "status": status,
         **{f"path_{n}": wh.paths.get(n) for n in WAREHOUSE},
         **{k: report.get(k) for k in (
@@ -105,7 +112,8 @@ def apply_runs(
 ) -> None:
     """Apply every complete run in `manifest_rows` not yet in the ledger,
     one at a time in apply order."""
-    applied = state.read_ledger(spark).select("run_id")
+    ledger = state.read_ledger(spark)
+    applied = ledger.select("run_id")
     pending = complete_runs(manifest_rows).join(applied, "run_id", "left_anti")
     # One row per run: the manifest is a control table that does not grow
     # with the data, so its pending rows are read on the driver.
@@ -121,7 +129,7 @@ def apply_runs(
         all_batches.options.checkpoint(eager=True),
         all_batches.stats.checkpoint(eager=True),
     )
-    for run in todo:
+    for sequence, run in enumerate(todo, ledger.count()):
         wh = _current_warehouse(spark, state, base)
         batch = Batch(*[df.where(F.col("run_id") == run["run_id"]) for df in
                         (all_batches.exhibitions, all_batches.options, all_batches.stats)])
@@ -129,12 +137,12 @@ def apply_runs(
             result = apply_batch(spark, wh, batch, run["as_of"], run["run_ts"], state.root, run["run_id"])
         except EmptyBatchError:
             log.warning("run %s refused: empty batch", run["run_id"])
-            _record(spark, state, run, epoch, "refused", wh, None)
+            _record(spark, state, sequence, run, epoch, "refused", wh, None)
             continue
         report = result.report.first().asDict()
         if publish:
             publish_models(spark, result.warehouse.tables(spark), run["as_of"], state.models)
-        _record(spark, state, run, epoch, "applied", result.warehouse, report)
+        _record(spark, state, sequence, run, epoch, "applied", result.warehouse, report)
         log.info("applied %s: %s", run["run_id"], report)
 
 
@@ -162,5 +170,4 @@ def start_ingest(
 def last_report(spark: SparkSession, state: IngestState) -> DataFrame:
     """The report row of the last applied run."""
     cols = ("total", "active", "history", "prices", "stats_records", "price_collected", "seen", "deactivated")
-    ledger = state.read_ledger(spark).where(F.col("status") == "applied")
-    return ledger.orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).limit(1).select(*cols)
+    return state.last_applied(spark).select(*cols)

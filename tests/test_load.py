@@ -5,6 +5,7 @@ run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import uuid
@@ -113,3 +114,14 @@ def test_empty_batch_is_refused_before_writing(spark, data_root):
         apply_batch(spark, wh, empty, run["as_of"], run["run_ts"], ws, "v-empty")
     assert not os.path.exists(f"{ws}/v-empty".removeprefix("file:"))
     assert _snapshot(wh, spark) == before
+
+
+def test_the_run_applied_last_gives_the_current_warehouse(spark):
+    from curato.streaming.ingest import LEDGER_SCHEMA, IngestState
+
+    state = IngestState(new_workspace(spark, "test-ledger"))
+    assert state.read_ledger(spark).count() == 0
+    rows = [{f.name: None for f in LEDGER_SCHEMA} | {"sequence": i, "run_id": run, "run_ts": dt.datetime(2026, 11, day), "status": status}
+            for i, (run, day, status) in enumerate([("b", 14, "applied"), ("late", 13, "applied"), ("c", 15, "refused")])]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.parquet(state.ledger)
+    assert state.last_applied(spark).first().run_id == "late"
