@@ -81,10 +81,15 @@ def long_tokens(text: bytes) -> list[tuple[int, int]]:
 
 
 def other_tokens(tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int]]:
-    """The tokens that touch none of the spans."""
-    if not spans:
-        return tokens
-    return [(a, b) for a, b in tokens if not any(s.start < b and a < s.end for s in spans)]
+    """The tokens that touch none of the spans; both come in order."""
+    left, passed, reach = [], 0, 0
+    for start, end in tokens:
+        while passed < len(spans) and spans[passed].start < end:
+            reach = max(reach, spans[passed].end)
+            passed += 1
+        if reach <= start:
+            left.append((start, end))
+    return left
 
 
 def find_secrets(text: bytes, formats: Formats) -> tuple[list[Span], list[Span]]:
