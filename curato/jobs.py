@@ -30,7 +30,7 @@ from curato.plans import monitor as MON
 from curato.plans import reports as R
 from curato.plans.batch import DETAIL_BASE_URL, Feeds, batch_exhibitions, build_batch
 from curato.plans.batch import enriched_listing, price_lists, reconstructed_prices, resolve_location
-from curato.plans.load import EmptyBatchError, Warehouse, adopt, apply_batch
+from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.publish import publish_models
 from curato.schemas import FEEDS, PRICE_KEY, WAREHOUSE
 from curato.session import new_workspace
@@ -583,7 +583,7 @@ def load_counts_job(spark: SparkSession, root: str, run_id: str | None = None) -
     batch = build_batch(Feeds.read(spark, root, info["run_id"]))
     ex = batch.exhibitions.select("exhibition_id").distinct()
     counts = M.deactivation_counts(_table(spark, root, "exhibition_state"), ex)
-    n = batch.exhibitions.agg(F.count("*").alias("exhibitions"))
+    n = ex.agg(F.count("*").alias("exhibitions"))
     p = batch.options.agg(F.count("*").alias("prices"))
     s = batch.stats.agg(F.count("*").alias("stats"))
     return R.combine_rows([n, p, s, counts]).select(
@@ -592,27 +592,26 @@ def load_counts_job(spark: SparkSession, root: str, run_id: str | None = None) -
 
 
 def daily_crawl_load_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Apply one complete run to a copy of the stored warehouse and report."""
+    """Apply one complete run to the stored warehouse, in a new folder, and report."""
     info = run_info(spark, root, run_id)
-    ws = new_workspace(spark, "daily-load")
-    wh = adopt(spark, Warehouse.at(root), f"{ws}/base")
     batch = build_batch(Feeds.read(spark, root, info["run_id"]))
-    result = apply_batch(spark, wh, batch, info["as_of"], info["run_ts"], ws, info["run_id"])
-    return result.report
+    folder = new_workspace(spark, "daily-load")
+    return apply_batch(spark, Warehouse.at(root), batch, info["as_of"], info["run_ts"], folder).report
 
 
 def daily_refresh_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """The scheduled daily job: load one run, rebuild all models, log the summary."""
+    """The scheduled daily job: load one run, rebuild all models, log the summary.
+
+    A run with an empty batch writes nothing and gives no row."""
     info = run_info(spark, root, run_id)
-    ws = new_workspace(spark, "daily-refresh")
     batch = build_batch(Feeds.read(spark, root, info["run_id"]))
-    wh = adopt(spark, Warehouse.at(root), f"{ws}/base")
+    folder = new_workspace(spark, "daily-refresh")
     try:
-        result = apply_batch(spark, wh, batch, info["as_of"], info["run_ts"], ws, info["run_id"])
+        result = apply_batch(spark, Warehouse.at(root), batch, info["as_of"], info["run_ts"], folder)
     except EmptyBatchError:
         log.warning("run %s has an empty batch; nothing loaded", info["run_id"])
         return spark.createDataFrame([], R.REPORT_SCHEMA)
-    sizes = publish_models(spark, result.warehouse.tables(spark), info["as_of"], f"{ws}/models")
+    sizes = publish_models(spark, result.warehouse.tables(spark), info["as_of"], f"{folder}/models")
     log.info("run %s: %s", info["run_id"], result.report.first().asDict())
     log.info("models: %s", {r["model"]: r["row_count"] for r in sizes.collect()})
     return result.report
@@ -621,14 +620,16 @@ def daily_refresh_job(spark: SparkSession, root: str, run_id: str | None = None)
 # ---------------------------------------------------------------- streaming
 
 
-def ingest_new_runs_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the manifest and apply every complete run in order to a copy of
-    the stored warehouse, republishing the models after each; report the
-    last applied run over the final tables."""
+def ingest_new_runs_job(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the manifest and apply every complete run in order to the stored
+    warehouse, republishing the models after each; report the last run over the
+    final tables.
+
+    The job goes on from what `state_root` holds; by default it starts anew."""
     from curato.streaming.ingest import IngestState, last_report, start_ingest
 
-    state = IngestState(new_workspace(spark, "ingest"))
-    base = adopt(spark, Warehouse.at(root), f"{state.root}/base")
+    state = IngestState(state_root or new_workspace(spark, "ingest"))
+    base = Warehouse.at(root)
     query = start_ingest(spark, root, base, state)
     query.awaitTermination()
     if query.exception() is not None:
@@ -636,11 +637,13 @@ def ingest_new_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return last_report(spark, state)
 
 
-def landing_monitor_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the six feeds and keep per-run, per-feed landing counts."""
+def landing_monitor_job(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the six feeds and keep per-run, per-feed landing counts.
+
+    The job goes on from what `state_root` holds; by default it starts anew."""
     from curato.streaming.monitor import current_health, start_monitor
 
-    state_root = new_workspace(spark, "landing-monitor")
+    state_root = state_root or new_workspace(spark, "landing-monitor")
     query = start_monitor(spark, root, state_root)
     query.awaitTermination()
     if query.exception() is not None:

@@ -9,6 +9,7 @@ when its detail feeds fail.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from curato.functions import columns as C
 from curato.operators import pricing
 from curato.plans.reports import option_batch
+from curato.session import checkpoint_root
 from curato.sources import feeds as P
 from curato.sources import landed as L
 
@@ -159,6 +161,20 @@ class Batch:
     exhibitions: DataFrame
     options: DataFrame
     stats: DataFrame
+    is_computed: bool = False
+
+    def computed(self, spark: SparkSession) -> "Batch":
+        """The batch computed once and kept in the shared checkpoint folder."""
+        if self.is_computed:
+            return self
+        checkpoint_root(spark)
+        with ThreadPoolExecutor(3) as pool:
+            return Batch(*pool.map(lambda df: df.checkpoint(), (self.exhibitions, self.options, self.stats)), True)
+
+    def of_run(self, run_id: str) -> "Batch":
+        """One run's part of the batch."""
+        parts = (df.where(F.col("run_id") == run_id) for df in (self.exhibitions, self.options, self.stats))
+        return Batch(*parts, self.is_computed)
 
 
 def build_batch(feeds: Feeds, base_url: str = DETAIL_BASE_URL) -> Batch:
@@ -166,7 +182,7 @@ def build_batch(feeds: Feeds, base_url: str = DETAIL_BASE_URL) -> Batch:
     order) and statistics, all restricted to listed products."""
     rec = reconstructed_prices(feeds)
     ex = batch_exhibitions(feeds, base_url, rec)
-    ids = ex.select("run_id", "exhibition_id")
+    ids = P.read_listing(feeds.listing_pages).select("run_id", "exhibition_id")
     options = option_batch(rec, ids)
     stats = P.read_booking_stats(feeds.booking_stats_feed).join(ids, ["run_id", "exhibition_id"], "left_semi")
     return Batch(ex, options, stats)

@@ -1,12 +1,11 @@
 """Applying a batch to the warehouse, and the run report.
 
-The warehouse is four Parquet tables.  The latest-state tables
-(exhibitions, price options) are rewritten to a new location on every
-run; the snapshot tables are partitioned by `snapshot_date` and only the
-run's day is rewritten, after it has been merged with that day's stored
-rows.  A table is never overwritten while it is being read: the merged day
-is cut from its lineage with `checkpoint()` in the shared checkpoint
-folder before it replaces the partition.
+The warehouse is four Parquet tables, and no load changes a stored file.  The
+latest-state tables (exhibitions, price options) are written anew into the
+run's own folder.  Of the snapshot tables only the run's day is written there,
+merged with the rows already stored for it; all other days stay where they are.
+A `Warehouse` names the folders that make up the current tables, so the tables
+before a run can still be read after it.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from curato.operators import maintain as M
 from curato.plans.batch import Batch
 from curato.plans.reports import REPORT_COLUMNS, combine_rows, warehouse_counts
 from curato.schemas import AUDIENCE, EXHIBITIONS, PRICE_OPTIONS, RANKS, WAREHOUSE
-from curato.session import checkpoint_root
 from curato.sources.landed import table_path
 
 SNAPSHOT_TABLES = ("audience_snapshots", "rank_snapshots")
@@ -35,9 +33,14 @@ class EmptyBatchError(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """Locations of the four warehouse tables."""
+    """Locations of the four warehouse tables.
+
+    `paths` has one folder per table.  `days` names, for each day of the snapshot
+    tables that a load has written since, the folder whose rows take its place.
+    """
 
     paths: dict[str, str] = field(default_factory=dict)
+    days: dict[dt.date, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, root: str) -> "Warehouse":
@@ -45,29 +48,17 @@ class Warehouse:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         schema = WAREHOUSE[name]
-        df = spark.read.schema(schema).parquet(self.paths[name])
-        return df.select(*schema.fieldNames())
+        stored = spark.read.schema(schema).parquet(self.paths[name]).select(*schema.fieldNames())
+        if name not in SNAPSHOT_TABLES or not self.days:
+            return stored
+        replaced = F.coalesce(F.col("snapshot_date").isin(*self.days), F.lit(False))
+        written = spark.read.schema(schema).parquet(*(table_path(folder, name) for folder in self.days.values()))
+        return stored.where(~replaced).unionByName(written)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in WAREHOUSE}
 
 
-def _write(df: DataFrame, path: str, partitioned: bool = False) -> None:
-    w = df.write.mode("overwrite")
-    if partitioned:
-        w = w.partitionBy("snapshot_date")
-    w.parquet(path)
-
-
-def adopt(spark: SparkSession, source: Warehouse, root: str) -> Warehouse:
-    """Copy a warehouse into `root`, which the jobs then own and update;
-    snapshot tables are laid out by day.  Done once per warehouse."""
-    target = Warehouse.at(root)
-    for name in WAREHOUSE:
-        _write(source.read(spark, name), target.paths[name], partitioned=name in SNAPSHOT_TABLES)
-    return target
-
-
 def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
@@ -98,22 +89,12 @@ class LoadResult:
     counts: DataFrame
 
 
-def replace_snapshot_day(
-    spark: SparkSession, path: str, schema, batch: DataFrame, as_of: dt.date, run_ts
+def write_snapshot_day(
+    spark: SparkSession, warehouse: Warehouse, name: str, batch: DataFrame, as_of: dt.date, run_ts, folder: str
 ) -> None:
-    """Merge the batch into the stored `as_of` day and rewrite only that
-    partition of the table at `path`."""
-    stored_day = (
-        spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        .where(F.col("snapshot_date") == F.lit(as_of))
-    )
-    merged = M.upsert_snapshots(stored_day, batch, as_of, run_ts).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
+    """Write the `as_of` day of a snapshot table, merged with the batch, under `folder`."""
+    stored_day = warehouse.read(spark, name).where(F.col("snapshot_date") == F.lit(as_of))
+    M.upsert_snapshots(stored_day, batch, as_of, run_ts).write.parquet(table_path(folder, name))
 
 
 def apply_batch(
@@ -122,53 +103,40 @@ def apply_batch(
     batch: Batch,
     as_of: dt.date,
     run_ts: dt.datetime,
-    root: str,
-    version: str,
+    folder: str,
 ) -> LoadResult:
     """Upsert exhibitions, upsert price options, replace the run's day in
     statistics and history, deactivate unseen exhibitions, then report.
 
-    `warehouse` must be owned by the job (see `adopt`): its snapshot tables
-    are updated in place, one day partition at a time, while the
-    latest-state tables are written anew under `root/version`.
+    Everything is written under `folder`, which must be new.
     Raises EmptyBatchError, before writing anything, for an empty batch.
     """
-    checkpoint_root(spark)
-    batch_ex = batch.exhibitions.checkpoint(eager=True)
-    if batch_ex.isEmpty():
+    # Only the ids are asked for, so Spark leaves out the joins that enrich them.
+    if batch.exhibitions.select("exhibition_id").distinct().isEmpty():
         raise EmptyBatchError("the run's batch has no exhibitions; nothing is loaded")
+    batch = batch.computed(spark)
 
     stored = warehouse.tables(spark)
-    seen = batch_ex.select("exhibition_id")
-    # The stored version is never overwritten (new versions go to new
-    # folders), so the counts can stay lazy and join the final report job.
+    seen = batch.exhibitions.select("exhibition_id")
     counts = M.deactivation_counts(stored["exhibition_state"], seen)
-
-    upserted = M.upsert_exhibitions(stored["exhibition_state"], exhibition_rows(batch_ex), run_ts)
-    new_ex = M.mark_inactive(upserted, seen, run_ts)
-    new_prices = M.upsert_prices(stored["price_option_state"], option_rows(batch.options, run_ts), run_ts,
-                                 order_by=[])
-    out = Warehouse({
-        "exhibition_state": f"{root}/{version}/exhibition_state.parquet",
-        "price_option_state": f"{root}/{version}/price_option_state.parquet",
-        "audience_snapshots": warehouse.paths["audience_snapshots"],
-        "rank_snapshots": warehouse.paths["rank_snapshots"],
-    })
-    audience, ranks = out.paths["audience_snapshots"], out.paths["rank_snapshots"]
+    upserted = M.upsert_exhibitions(stored["exhibition_state"], exhibition_rows(batch.exhibitions), run_ts)
+    new_prices = M.upsert_prices(stored["price_option_state"], option_rows(batch.options, run_ts), run_ts, order_by=[])
+    latest = {"exhibition_state": M.mark_inactive(upserted, seen, run_ts), "price_option_state": new_prices}
+    daily = {"audience_snapshots": stats_rows(batch.stats), "rank_snapshots": history_rows(batch.exhibitions)}
     # The four tables don't depend on each other, so their jobs share the cluster.
-    with ThreadPoolExecutor(4) as pool:
-        writes = [
-            pool.submit(_write, new_ex, out.paths["exhibition_state"]),
-            pool.submit(_write, new_prices, out.paths["price_option_state"]),
-            pool.submit(replace_snapshot_day, spark, audience, AUDIENCE, stats_rows(batch.stats), as_of, run_ts),
-            pool.submit(replace_snapshot_day, spark, ranks, RANKS, history_rows(batch_ex), as_of, run_ts),
+    with ThreadPoolExecutor(len(WAREHOUSE)) as pool:
+        writes = [pool.submit(df.write.parquet, table_path(folder, name)) for name, df in latest.items()]
+        writes += [
+            pool.submit(write_snapshot_day, spark, warehouse, name, rows, as_of, run_ts, folder)
+            for name, rows in daily.items()
         ]
     for write in writes:
         write.result()
 
-    totals = warehouse_counts(out.tables(spark))
-    report = _with_counts(totals, counts)
-    return LoadResult(out, report, counts)
+    out = Warehouse(
+        {**warehouse.paths, **{name: table_path(folder, name) for name in latest}}, {**warehouse.days, as_of: folder}
+    )
+    return LoadResult(out, _with_counts(warehouse_counts(out.tables(spark)), counts), counts)
 
 
 def _with_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:

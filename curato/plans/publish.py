@@ -2,14 +2,16 @@
 
 Everything is rebuilt in full from the current warehouse tables; nothing
 is incremental, so a rebuild from unchanged tables gives the same models.
-Staging models are registered as temporary views; marts are written as
-Parquet tables in their presentation order, replacing earlier versions.
+Staging models are registered as temporary views.  Marts are written as Parquet
+tables in their presentation order, each time into a new folder, and a view of the
+mart's name is moved to it, so readers of an earlier version aren't disturbed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,50 +28,26 @@ def publish_models(
 ) -> DataFrame:
     """Rebuild the seven models and return one row per model with its size.
 
-    Staging models become temp views (read by the marts through the views),
-    marts are written under `root/<mart>.parquet`.  Marts are built only
-    after the staging models they read.
+    Marts are written under `root/<mart>.parquet`, where none may exist yet, after the
+    staging views that they read are in place.  The sizes are counted when they are read.
     """
-    built = MD.build_models(tables, as_of)
-    sizes: list[DataFrame] = []
-    # Staging models are read by several marts: keep them cached while the
-    # marts are written, and release them afterwards.
-    cached = [built[name].persist() for name in MD.STAGING]
-    for name, df in zip(MD.STAGING, cached):
-        df.createOrReplaceTempView(name)
-        sizes.append(spark.table(name).agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("model"), "row_count"))
-    views = {name: spark.table(name) for name in MD.STAGING}
-    marts = {
-        "dim_current_exhibitions": MD.dim_current_exhibitions(views["stg_exhibitions"], views["stg_exhibition_stats"]),
-        "dim_location_analysis": MD.dim_location_analysis(views["stg_exhibitions"]),
-        "dim_price_analysis": MD.dim_price_analysis(views["stg_exhibitions"], views["stg_exhibition_prices"]),
-        "dim_age_gender_analysis": MD.dim_age_gender_analysis(views["stg_exhibitions"], views["stg_exhibition_stats"]),
-    }
+    models = MD.build_models(tables, as_of)
+    for name in MD.STAGING:
+        models[name].createOrReplaceTempView(name)
+    marts = {name: f"{root.rstrip('/')}/{name}.parquet" for name in models if name not in MD.STAGING}
 
     def write(name: str) -> None:
         try:
-            MD.order_mart(marts[name], name).write.mode("overwrite").parquet(paths[name])
+            MD.order_mart(models[name], name).write.parquet(marts[name])
         except Exception as exc:
             raise ModelBuildError(f"model {name} failed to build") from exc
 
-    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in marts}
-    try:
-        staged = [s.first() for s in sizes]
-        # The marts don't depend on each other, so their jobs share the cluster.
-        with ThreadPoolExecutor(len(marts)) as pool:
-            list(pool.map(write, marts))
-    finally:
-        for df in cached:
-            df.unpersist()
-    sizes += [
-        spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), "row_count")
-        for name, path in paths.items()
-    ]
-    sizes = [
-        spark.createDataFrame([(r["model"], r["row_count"])], "model string, row_count bigint") for r in staged
-    ] + sizes[len(MD.STAGING):]
-    out = sizes[0]
-    for s in sizes[1:]:
-        out = out.unionByName(s)
-    return out
+    # The marts don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(marts)) as pool:
+        list(pool.map(write, marts))
+    for name, path in marts.items():
+        models[name] = spark.read.schema(models[name].schema).parquet(path)
+        models[name].createOrReplaceTempView(name)
+    sizes = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+             for name, df in models.items()]
+    return reduce(DataFrame.unionByName, sizes)

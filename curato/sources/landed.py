@@ -40,10 +40,9 @@ def latest_responses(feed: DataFrame) -> DataFrame:
     fetched once per product) is pre-aggregated on the map side instead of
     landing whole in one task.
     """
-    return feed.groupBy("run_id", "key").agg(
-        F.max("ok").alias("has_ok_row"),
-        F.max_by("body", F.when(F.col("ok"), F.struct("fetched_at", "body"))).alias("body"),
-        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("fetched_at"),
+    latest = F.max(F.when(F.col("ok"), F.struct("fetched_at", "body")))
+    return feed.groupBy("run_id", "key").agg(F.max("ok").alias("has_ok_row"), latest.alias("latest")).select(
+        "run_id", "key", "has_ok_row", "latest.body", "latest.fetched_at"
     )
 
 

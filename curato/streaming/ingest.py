@@ -1,21 +1,24 @@
 """Incremental ingest of complete runs, driven by the run manifest.
 
 The manifest is read as a file stream.  Each micro-batch brings manifest
-rows; runs not yet applied are applied one at a time in apply order:
-batch built from the landed feeds, loaded into the warehouse, models
-republished.  Every applied run is recorded in a ledger table next to the
-warehouse, so a restart (or a replayed micro-batch) neither loses nor
-repeats a run.  State lives in the tables, so no watermark or state store
-is needed.
-
-Batches of all pending runs are built in one distributed pass over the
-feeds (every parser is keyed by run_id) and cut from their lineage with
-`checkpoint()`; applying a run then only filters them.
+rows; runs are applied one at a time in the order of their start: the batch
+built from the landed feeds is loaded into the warehouse and the models are
+republished.  Every applied run is recorded in a ledger with the folders of
+the warehouse after it, so a restart (or a replayed micro-batch) neither loses
+nor repeats a run.  When a run completes late, the ingest goes back to the
+warehouse before it and applies the later runs again, in order.
+
+Batches of all runs to apply are built in one distributed pass over the feeds
+(every parser is keyed by run_id) and stored by run, so that applying a run
+reads only its own part.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,21 +30,22 @@ from curato.plans.batch import Batch, Feeds, build_batch
 from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.monitor import complete_runs
 from curato.plans.publish import publish_models
-from curato.schemas import MANIFEST_SCHEMA, WAREHOUSE
+from curato.plans.reports import REPORT_COLUMNS
+from curato.schemas import MANIFEST_SCHEMA
 
 log = logging.getLogger("curato.ingest")
 
+REPORT = (*REPORT_COLUMNS, "seen", "deactivated")
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("sequence", T.LongType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("as_of", T.DateType()),
         T.StructField("run_ts", T.TimestampNTZType()),
-        T.StructField("applied_at_epoch", T.LongType()),
         T.StructField("status", T.StringType()),
-        *[T.StructField(f"path_{n}", T.StringType()) for n in WAREHOUSE],
-        *[T.StructField(n, T.LongType()) for n in (
-            "total", "active", "history", "prices", "stats_records", "price_collected", "seen", "deactivated")],
+        T.StructField("paths", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("days", T.MapType(T.DateType(), T.StringType())),
+        *[T.StructField(name, T.LongType()) for name in REPORT],
     ]
 )
 
@@ -56,10 +60,6 @@ class IngestState:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
-    @property
-    def models(self) -> str:
-        return f"{self.root}/models"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/stream-checkpoint"
@@ -74,76 +74,80 @@ class IngestState:
             return spark.createDataFrame([], LEDGER_SCHEMA)
 
     def last_applied(self, spark: SparkSession) -> DataFrame:
-        """The ledger row of the run applied last, which need not be the latest run."""
+        """The ledger row of the run applied last, which is the latest one once the ingest is done."""
         applied = self.read_ledger(spark).where(F.col("status") == "applied")
         return applied.orderBy(F.col("sequence").desc()).limit(1)
 
 
-def _current_warehouse(spark: SparkSession, state: IngestState, base: Warehouse) -> Warehouse:
-    """The warehouse after the last applied run (the base one before any)."""
-    last = state.last_applied(spark).collect()
-    if not last:
-        return base
-    row = last[0]
-    return Warehouse({n: row[f"path_{n}"] for n in WAREHOUSE})
+def runs_to_apply(known: list[dict], ledger: dict[str, dict]) -> int:
+    """How many of the `known` runs, in order, need nothing done.
+
+    Everything after them is applied, starting with the first run that isn't recorded or was
+    recorded before one that precedes it.
+    """
+    newest = -1
+    for place, run in enumerate(known):
+        recorded = ledger.get(run["run_id"])
+        if recorded is None or recorded["sequence"] < newest:
+            return place
+        newest = recorded["sequence"]
+    return len(known)
+
+
+def _stored_by_run(spark: SparkSession, batch: Batch, folder: str) -> Batch:
+    """The batches of several runs written by run, so that reading one run skips the others."""
 
+    def store(name: str) -> DataFrame:
+        df = getattr(batch, name)
+        df.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-def _record(spark: SparkSession, state: IngestState, sequence: int, run: dict, epoch: int, status: str,
-            wh: Warehouse, report: dict | None) -> None:
-    report = report or {}
-    row = {
-        "sequence": sequence, "run_id": run["run_id"], "as_of": run["as_of"], "run_ts": run["run_ts"],
-        "applied_at_epoch": epoch, "status": status,
-        **{f"path_{n}": wh.paths.get(n) for n in WAREHOUSE},
-        **{k: report.get(k) for k in (
-            "total", "active", "history", "prices", "stats_records", "price_collected", "seen", "deactivated")},
-    }
-    spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(state.ledger)
+    with ThreadPoolExecutor(3) as pool:
+        return Batch(*pool.map(store, ("exhibitions", "options", "stats")), True)
 
 
 def apply_runs(
-    spark: SparkSession,
-    manifest_rows: DataFrame,
-    landing_root: str,
-    base: Warehouse,
-    state: IngestState,
-    epoch: int = 0,
-    publish: bool = True,
+    spark: SparkSession, manifest_rows: DataFrame, landing_root: str, base: Warehouse, state: IngestState
 ) -> None:
-    """Apply every complete run in `manifest_rows` not yet in the ledger,
-    one at a time in apply order."""
-    ledger = state.read_ledger(spark)
-    applied = ledger.select("run_id")
-    pending = complete_runs(manifest_rows).join(applied, "run_id", "left_anti")
-    # One row per run: the manifest is a control table that does not grow
-    # with the data, so its pending rows are read on the driver.
-    todo = [r.asDict() for r in pending.orderBy("run_ts", "run_id").collect()]
+    """Apply the complete runs in `manifest_rows` that the ledger lacks, and again those after them.
+
+    Manifest and ledger have a row or two per run and don't grow with the data, so the driver reads them.
+    """
+    rows = sorted((r.asDict() for r in state.read_ledger(spark).collect()), key=lambda r: r["sequence"])
+    ledger = {r["run_id"]: r for r in rows}
+    complete = {r["run_id"]: r.asDict() for r in complete_runs(manifest_rows).collect()}
+    known = sorted({**complete, **ledger}.values(), key=lambda r: (r["run_ts"] or dt.datetime.max, r["run_id"]))
+    done = runs_to_apply(known, ledger)
+    todo = known[done:]
     if not todo:
         return
-    ids = spark.createDataFrame([(r["run_id"],) for r in todo], "run_id string")
-    feeds = Feeds.read(spark, landing_root)
-    feeds = Feeds(**{k: v.join(F.broadcast(ids), "run_id", "left_semi") for k, v in vars(feeds).items()})
-    all_batches = build_batch(feeds)
-    all_batches = Batch(
-        all_batches.exhibitions.checkpoint(eager=True),
-        all_batches.options.checkpoint(eager=True),
-        all_batches.stats.checkpoint(eager=True),
-    )
-    for sequence, run in enumerate(todo, ledger.count()):
-        wh = _current_warehouse(spark, state, base)
-        batch = Batch(*[df.where(F.col("run_id") == run["run_id"]) for df in
-                        (all_batches.exhibitions, all_batches.options, all_batches.stats)])
+    before = ledger[known[done - 1]["run_id"]] if done else None
+    warehouse = Warehouse(before["paths"], before["days"]) if before else base
+
+    ids = F.broadcast(spark.createDataFrame([(r["run_id"],) for r in todo], "run_id string"))
+    feeds = Feeds(**{
+        name: feed.join(ids, "run_id", "left_semi") for name, feed in vars(Feeds.read(spark, landing_root)).items()
+    })
+    # An attempt that breaks off leaves its folder behind; the next one takes new ones.
+    work = f"{state.root}/{uuid.uuid4().hex[:12]}"
+    batches = _stored_by_run(spark, build_batch(feeds), f"{work}/batches")
+    for sequence, run in enumerate(todo, rows[-1]["sequence"] + 1 if rows else 0):
+        folder = f"{work}/{run['run_id']}"
+        entry = {"sequence": sequence, **{k: run[k] for k in ("run_id", "as_of", "run_ts")}, **dict.fromkeys(REPORT)}
         try:
-            result = apply_batch(spark, wh, batch, run["as_of"], run["run_ts"], state.root, run["run_id"])
+            result = apply_batch(spark, warehouse, batches.of_run(run["run_id"]), run["as_of"], run["run_ts"], folder)
         except EmptyBatchError:
             log.warning("run %s refused: empty batch", run["run_id"])
-            _record(spark, state, sequence, run, epoch, "refused", wh, None)
-            continue
-        report = result.report.first().asDict()
-        if publish:
-            publish_models(spark, result.warehouse.tables(spark), run["as_of"], state.models)
-        _record(spark, state, sequence, run, epoch, "applied", result.warehouse, report)
-        log.info("applied %s: %s", run["run_id"], report)
+            entry["status"] = "refused"
+        else:
+            warehouse = result.warehouse
+            with ThreadPoolExecutor(1) as pool:
+                report = pool.submit(result.report.first)
+                publish_models(spark, warehouse.tables(spark), run["as_of"], f"{folder}/models")
+            entry |= {"status": "applied", **report.result().asDict()}
+            log.info("applied %s: %s", run["run_id"], entry)
+        entry |= {"paths": warehouse.paths, "days": warehouse.days}
+        spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(state.ledger)
 
 
 def start_ingest(
@@ -160,7 +164,7 @@ def start_ingest(
     )
 
     def each_batch(rows: DataFrame, epoch: int) -> None:
-        apply_runs(spark, rows, landing_root, base, state, epoch)
+        apply_runs(spark, rows, landing_root, base, state)
 
     writer = manifest.writeStream.foreachBatch(each_batch).option("checkpointLocation", state.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -169,5 +173,4 @@ def start_ingest(
 
 def last_report(spark: SparkSession, state: IngestState) -> DataFrame:
     """The report row of the last applied run."""
-    cols = ("total", "active", "history", "prices", "stats_records", "price_collected", "seen", "deactivated")
-    return state.last_applied(spark).select(*cols)
+    return state.last_applied(spark).select(*REPORT)

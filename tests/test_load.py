@@ -5,7 +5,6 @@ run."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import shutil
 import uuid
@@ -17,7 +16,7 @@ from compare import norm
 from pyspark.sql import functions as F
 
 from curato.plans.batch import Feeds, build_batch
-from curato.plans.load import EmptyBatchError, Warehouse, adopt, apply_batch
+from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.monitor import complete_runs
 from curato.schemas import FEEDS, PRICE_KEY, WAREHOUSE
 from curato.session import new_workspace
@@ -37,7 +36,6 @@ def test_daily_load_report_and_replay(spark, data_root):
     run = _first_run(spark, root)
     ws = new_workspace(spark, "test-load")
     stored = Warehouse.at(root)
-    wh = adopt(spark, stored, f"{ws}/base")
     batch = build_batch(Feeds.read(spark, root, run["run_id"]))
 
     ex_ids = [r["exhibition_id"] for r in batch.exhibitions.collect()]
@@ -52,7 +50,7 @@ def test_daily_load_report_and_replay(spark, data_root):
     kept_options = sum(1 for r in state["price_option_state"].collect()
                        if None in tuple(r[k] for k in PRICE_KEY) or tuple(r[k] for k in PRICE_KEY) not in option_keys)
 
-    result = apply_batch(spark, wh, batch, run["as_of"], run["run_ts"], ws, "v1")
+    result = apply_batch(spark, stored, batch, run["as_of"], run["run_ts"], f"{ws}/v1")
     report = result.report.first().asDict()
     assert report["total"] == len(stored_ids | set(ex_ids))
     assert report["active"] == len(set(ex_ids)) == report["seen"]
@@ -63,7 +61,7 @@ def test_daily_load_report_and_replay(spark, data_root):
     assert report["history"] == state["rank_snapshots"].count() + len(ex_ids)
 
     before = _snapshot(result.warehouse, spark)
-    again = apply_batch(spark, result.warehouse, batch, run["as_of"], run["run_ts"], ws, "v2")
+    again = apply_batch(spark, result.warehouse, batch, run["as_of"], run["run_ts"], f"{ws}/v2")
     assert _snapshot(again.warehouse, spark) == before
     assert again.report.first().asDict()["total"] == report["total"]
 
@@ -84,7 +82,7 @@ def test_ingest_restart_applies_each_run_once(spark, data_root, tmp_path):
     shutil.copy(part, landing / "crawl_runs.parquet")
 
     state = IngestState(new_workspace(spark, f"test-ingest-{uuid.uuid4().hex[:6]}"))
-    base = adopt(spark, Warehouse.at(str(src)), f"{state.root}/base")
+    base = Warehouse.at(str(src))
     q = start_ingest(spark, str(landing), base, state)
     q.awaitTermination()
     assert q.exception() is None
@@ -106,22 +104,39 @@ def test_empty_batch_is_refused_before_writing(spark, data_root):
     root = str(data_root / "sf0.001")
     run = _first_run(spark, root)
     ws = new_workspace(spark, "test-empty")
-    wh = adopt(spark, Warehouse.at(root), f"{ws}/base")
+    wh = Warehouse.at(root)
     full = build_batch(Feeds.read(spark, root, run["run_id"]))
     empty = type(full)(full.exhibitions.limit(0), full.options.limit(0), full.stats.limit(0))
     before = _snapshot(wh, spark)
     with pytest.raises(EmptyBatchError):
-        apply_batch(spark, wh, empty, run["as_of"], run["run_ts"], ws, "v-empty")
+        apply_batch(spark, wh, empty, run["as_of"], run["run_ts"], f"{ws}/v-empty")
     assert not os.path.exists(f"{ws}/v-empty".removeprefix("file:"))
     assert _snapshot(wh, spark) == before
 
 
-def test_the_run_applied_last_gives_the_current_warehouse(spark):
-    from curato.streaming.ingest import LEDGER_SCHEMA, IngestState
+def test_a_late_run_is_applied_in_its_place(spark, data_root):
+    from curato.streaming.ingest import IngestState, apply_runs, last_report
 
-    state = IngestState(new_workspace(spark, "test-ledger"))
-    assert state.read_ledger(spark).count() == 0
-    rows = [{f.name: None for f in LEDGER_SCHEMA} | {"sequence": i, "run_id": run, "run_ts": dt.datetime(2026, 11, day), "status": status}
-            for i, (run, day, status) in enumerate([("b", 14, "applied"), ("late", 13, "applied"), ("c", 15, "refused")])]
-    spark.createDataFrame(rows, LEDGER_SCHEMA).write.parquet(state.ledger)
-    assert state.last_applied(spark).first().run_id == "late"
+    root = str(data_root / "sf0.001")
+    manifest, base = L.read_manifest(spark, root), Warehouse.at(root)
+    first, late, last = (r["run_id"] for r in complete_runs(manifest).orderBy("apply_order").limit(3).collect())
+    states = []
+    for waves in ([[first, late, last]], [[first, last], [late], [late]]):
+        state = IngestState(new_workspace(spark, "test-late"))
+        for wave in waves:
+            apply_runs(spark, manifest.where(F.col("run_id").isin(wave)), root, base, state)
+        row = state.last_applied(spark).first()
+        assert row["run_id"] == last
+        tables = _snapshot(Warehouse(row["paths"], row["days"]), spark)
+        states.append((tables, last_report(spark, state).first().asDict()))
+    assert state.read_ledger(spark).count() == 4
+    assert states[0] == states[1]
+
+
+def test_runs_recorded_out_of_order_are_applied_again():
+    from curato.streaming.ingest import runs_to_apply
+
+    def done(**sequences):
+        return runs_to_apply([{"run_id": r} for r in "abc"], {r: {"sequence": n} for r, n in sequences.items()})
+
+    assert [done(), done(a=0, c=1), done(a=0, b=2, c=1), done(a=0, b=2, c=3)] == [0, 1, 2, 3]
