@@ -131,23 +131,35 @@ def apply_runs(
     # An attempt that breaks off leaves its folder behind; the next one takes new ones.
     work = f"{state.root}/{uuid.uuid4().hex[:12]}"
     batches = _stored_by_run(spark, build_batch(feeds), f"{work}/batches")
-    for sequence, run in enumerate(todo, rows[-1]["sequence"] + 1 if rows else 0):
-        folder = f"{work}/{run['run_id']}"
-        entry = {"sequence": sequence, **{k: run[k] for k in ("run_id", "as_of", "run_ts")}, **dict.fromkeys(REPORT)}
-        try:
-            result = apply_batch(spark, warehouse, batches.of_run(run["run_id"]), run["as_of"], run["run_ts"], folder)
-        except EmptyBatchError:
-            log.warning("run %s refused: empty batch", run["run_id"])
-            entry["status"] = "refused"
-        else:
-            warehouse = result.warehouse
-            with ThreadPoolExecutor(1) as pool:
-                report = pool.submit(result.report.first)
-                publish_models(spark, warehouse.tables(spark), run["as_of"], f"{folder}/models")
-            entry |= {"status": "applied", **report.result().asDict()}
-            log.info("applied %s: %s", run["run_id"], entry)
-        entry |= {"paths": warehouse.paths, "days": warehouse.days}
+
+    def finish(entry: dict, current: Warehouse, report: DataFrame | None, folder: str) -> None:
+        """Republish the models after a run and record it."""
+        if report is not None:
+            publish_models(spark, current.tables(spark), entry["as_of"], f"{folder}/models")
+            entry |= report.first().asDict()
         spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(state.ledger)
+        log.info("%s %s", entry["status"], entry["run_id"])
+
+    # While one run's models are published, the next run is loaded; runs are recorded in order.
+    with ThreadPoolExecutor(1) as publisher:
+        finished = None
+        for sequence, run in enumerate(todo, rows[-1]["sequence"] + 1 if rows else 0):
+            folder = f"{work}/{run['run_id']}"
+            status, report = "applied", None
+            try:
+                own = batches.of_run(run["run_id"])
+                result = apply_batch(spark, warehouse, own, run["as_of"], run["run_ts"], folder)
+                warehouse, report = result.warehouse, result.report
+            except EmptyBatchError:
+                status = "refused"
+            entry = {
+                **dict.fromkeys(LEDGER_SCHEMA.names), **{k: run[k] for k in ("run_id", "as_of", "run_ts")},
+                "sequence": sequence, "status": status, "paths": warehouse.paths, "days": warehouse.days,
+            }
+            if finished:
+                finished.result()
+            finished = publisher.submit(finish, entry, warehouse, report, folder)
+        finished.result()
 
 
 def start_ingest(
