@@ -8,7 +8,9 @@ precision.
 
 Vectors of a label are dealt into the cells of centres drawn from the data.  Each is stored in its nearest cell
 and looked up in its `VISITS` nearest ones, which finds nearly all pairs near the limit and practically all
-closer ones.  A crowded cell is stored in slices, each in a task of its own.  Equal vectors are one node.
+closer ones.  Centres keep a distance from each other, so that a dense group shares a cell instead of being
+split over more cells than are looked up.  A crowded cell is stored in slices, each in a task of its own.
+Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ VISITS = 8
 #: Vectors in a cell on average; more where there would be over `MOST_CELLS` cells.
 CELL_VECTORS = 1_000
 MOST_CELLS = 20_000
+#: Centres have cosines below this with each other.
+CENTRE_LIMIT = 0.8
 #: Vectors in a slice of a crowded cell; more where there would be over `MOST_SLICES` crowded cells.
 SLICE_VECTORS = 8_192
 MOST_SLICES = 100_000
@@ -175,8 +179,26 @@ def _linker(limit: float) -> Callable:
     return run
 
 
+def _apart(units: np.ndarray) -> np.ndarray:
+    """Positions of vectors that lie apart from each other; every other vector is close to one of them.
+
+    Those with the most close ones go first, so that the middle of a dense group stands for all of it.
+    """
+    size, counts, close = len(units), [], []
+    for start in range(0, size, BLOCK):
+        near = units[start : start + BLOCK] @ units.T >= CENTRE_LIMIT
+        counts.append(near.sum(axis=1))
+        close.append(np.packbits(near, axis=1))
+    close, free, kept = np.concatenate(close), np.ones(size, bool), []
+    for i in np.argsort(-np.concatenate(counts), kind="stable").tolist():
+        if free[i]:
+            kept.append(i)
+            free &= np.unpackbits(close[i], count=size) == 0
+    return np.array(kept)
+
+
 def _draw_centres(nodes: DataFrame, total: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """About one vector in `CELL_VECTORS` as a centre, about `MOST_CELLS` at most, by family."""
+    """About one vector in `CELL_VECTORS`, about `MOST_CELLS` at most, less those close to another one, by family."""
     share = 1 / max(CELL_VECTORS, total / MOST_CELLS)
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int(share * (1 << 40)))
     table = drawn.select("family", "node", "embedding").toArrow().combine_chunks()
@@ -184,7 +206,9 @@ def _draw_centres(nodes: DataFrame, total: int) -> dict[int, tuple[np.ndarray, n
     centres = {}
     for family in np.unique(families).tolist():
         own = table.filter(pa.array(families == family)).combine_chunks()
-        centres[family] = own["node"].to_numpy(), matrix(own["embedding"].combine_chunks())
+        units = matrix(own["embedding"].combine_chunks())
+        kept = _apart(units)
+        centres[family] = own["node"].to_numpy()[kept], units[kept]
     return centres
 
 

@@ -59,6 +59,25 @@ def test_crowded_groups_are_exact_in_one_cell(spark, monkeypatch):
     assert close > 0.97 * len(want)
 
 
+def test_dense_group_with_many_drawn_centres(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(vectors, "SLICE_VECTORS", 400)
+    rng = np.random.default_rng(5)
+    middle, *sides = rng.normal(size=(1_501, 64))
+    middle /= np.linalg.norm(middle)
+    rows = []
+    for i, side in enumerate(sides):
+        side -= (side @ middle) * middle
+        cosine = rng.uniform(0.94, 0.99)
+        member = cosine * middle + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side)
+        rows.append((i, np.float32(member).tolist(), 1))
+    rows += [(len(rows) + i, np.float32(v).tolist(), 1) for i, v in enumerate(rng.normal(size=(500, 64)))]
+    want = brute_force(rows)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i][0] <= want[i][0] for i in want)
+    assert sum(n for n, _ in got.values()) > 0.99 * sum(n for n, _ in want.values())
+
+
 def test_odd_rows(spark):
     x = [1.0, 2.0, 0.0]
     rows = [(1, x, 1), (2, [2.0, 4.0, 0.0], 1), (2, x, 1), (3, x, None), (4, None, 1), (5, [0.0] * 3, 1), (6, [1.0, None, 0.0], 1),
