@@ -83,16 +83,23 @@ def band_of(size: int) -> Band:
 
 
 def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its full chunks outside the chunk limits."""
+    """The ratio of the whole text, and the share of its bytes in chunks outside the chunk limits.
+
+    The last chunk ends with the text and may overlap the one before; texts shorter than a chunk have none.
+    """
     if not text:
         return 0.0, 0.0
     ratio = len(text) / len(compressor.compress(text))
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = 0
+    starts = list(range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
+    bad, end = 0, 0
     for start in starts:
         chunk = CHUNK_BYTES / len(compressor.compress(text[start : start + CHUNK_BYTES]))
-        bad += not CHUNK_BAND.lowest <= chunk <= CHUNK_BAND.highest
-    return ratio, bad / len(starts) if starts else 0.0
+        if not CHUNK_BAND.lowest <= chunk <= CHUNK_BAND.highest:
+            bad += start + CHUNK_BYTES - max(start, end)
+            end = start + CHUNK_BYTES
+    return ratio, bad / len(text)
 
 
 def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple:

@@ -65,6 +65,23 @@ def test_long_text_with_a_repetitive_half_is_rejected():
     assert bad > quality.MAX_BAD_CHUNKS
 
 
+def test_junk_at_the_end_counts_once():
+    import base64
+
+    import zstandard
+
+    rng = random.Random(2)
+    compressor = zstandard.ZstdCompressor(level=3)
+    good = prose(rng, 5_000).encode()
+    junk = base64.b64encode(rng.randbytes(4_096))  # made up for this test
+    for size in (4_096, 8_192):
+        text = good[:size] + junk[:4_095]
+        assert quality.compression(text, compressor)[1] == 4_096 / len(text)
+    text = good[:16_384] + junk[:4_096] + good[:10]
+    assert 0.19 < quality.compression(text, compressor)[1] < 0.21
+    assert quality.compression(good[:10_000], compressor)[1] == 0
+
+
 def test_columns_and_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string, kept string, m string")
     out = quality.keep_good(df)
