@@ -1,7 +1,7 @@
 """Secrets in text: known patterns, and strings in the format of known credentials.
 
-Three patterns find assignments, access keys and long hexadecimal strings.  What they
-find in a sample of the corpus is labelled with its kind and teaches one probabilistic
+Three patterns find assignments, access keys and long hexadecimal strings.  Examples of
+what they find in the whole corpus are labelled with their kind and teach one probabilistic
 automaton per kind what such credentials look like.  Every other long token is then
 scored by all automata against one learned from ordinary tokens, and counts as a secret
 where a credential format explains it better by a margin halfway between the two groups.
@@ -21,10 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from curato.llm.automaton import Automaton
 
-#: Credentials and ordinary tokens are taken from about this many documents at most.
+#: Ordinary tokens are taken from about this many documents at most, credentials from all.
 TRAIN_DOCS = 20_000
 #: Examples that one automaton learns from.
 EXAMPLES = 400
+#: Parts in which the examples of a kind are gathered first.
+PARTS = 256
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "format"
@@ -119,14 +121,16 @@ EXAMPLE = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("v
 
 
 @F.arrow_udf(T.ArrayType(EXAMPLE))
-def _examples(texts: pa.Array) -> pa.Array:
+def _examples(texts: pa.Array, sampled: pa.Array) -> pa.Array:
+    """The credentials of every text, and the ordinary tokens of the sampled ones."""
     rows = []
-    for text in texts.cast(pa.binary()).to_pylist():
+    for text, with_ordinary in zip(texts.cast(pa.binary()).to_pylist(), sampled.to_pylist()):
         text = text or b""
         tokens = long_tokens(text)
         spans = base_spans(text, tokens)
         known = [(s.kind, text[s.value : s.end].decode("ascii")) for s in spans]
-        ordinary = [(len(KINDS), text[a:b].decode("ascii")) for a, b in other_tokens(tokens, spans)]
+        others = other_tokens(tokens, spans) if with_ordinary else []
+        ordinary = [(len(KINDS), text[a:b].decode("ascii")) for a, b in others]
         rows.append([{"kind": k, "value": v} for k, v in known + ordinary])
     return pa.array(rows, to_arrow_type(T.ArrayType(EXAMPLE)))
 
@@ -134,15 +138,22 @@ def _examples(texts: pa.Array) -> pa.Array:
 def learn_formats(docs: DataFrame, most: int = TRAIN_DOCS) -> Formats:
     """Infers an automaton for each kind of credential, and one for ordinary long tokens.
 
-    Where `docs` has more than `most` rows, a sample by hash teaches.  The margin lies halfway between
+    Credentials come from all rows, so that rare kinds are learned too.  Where `docs` has more than `most`
+    rows, a sample by hash gives the ordinary tokens.  The margin lies halfway between
     the median scores of credentials and ordinary tokens, and a format must at least explain a secret
     better than ordinary text does.  Medians hold even if some ordinary tokens are secrets themselves.
     """
     share = min(1.0, most / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = chosen.select(F.explode(_examples(chosen["text"])).alias("e")).select("e.*").distinct()
+    sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    found = docs.select(F.explode(_examples(docs["text"], sampled)).alias("e")).select("e.*").distinct()
     order = F.struct(F.xxhash64("value").alias("by"), "value")
-    taken = found.groupBy("kind").agg(F.slice(F.sort_array(F.collect_set(order)), 1, 20 * EXAMPLES).alias("taken"))
+    # The first examples are spread evenly over the parts, so twice an even share from each part holds them all.
+    parts = found.groupBy("kind", F.pmod(F.hash("value"), F.lit(PARTS)).alias("part")).agg(
+        F.slice(F.sort_array(F.collect_set(order)), 1, 2 * 20 * EXAMPLES // PARTS).alias("taken")
+    )
+    taken = parts.groupBy("kind").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("taken"))), 1, 20 * EXAMPLES).alias("taken")
+    )
     examples = {r["kind"]: [x["value"] for x in r["taken"]] for r in taken.collect()}
     plain = examples.pop(len(KINDS), [])
     if not examples:

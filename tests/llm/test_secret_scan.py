@@ -59,6 +59,17 @@ def test_scan(spark):
         assert not row.text or (hidden not in row.text and "hunter2" not in row.text and row.n_chars == len(row.text))
 
 
+def test_rare_kinds_are_learned_from_all_documents(spark):
+    rng = random.Random(9)
+    texts = [f"plain-document-number-{i:06d}" for i in range(2_000)]
+    for i in (300, 900, 1_500):
+        texts[i] += " AKIA" + "".join(rng.choices(string.ascii_uppercase + string.digits, k=16))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    formats = secret_scan.learn_formats(df, most=20)
+    assert len(formats.credentials) == 1
+    assert formats.is_secret("AKIA" + "".join(rng.choices(string.ascii_uppercase + string.digits, k=15)))
+
+
 def test_without_credentials(spark):
     df = spark.createDataFrame([(1, "nothing to see here")], "doc_id bigint, text string")
     assert secret_scan.remove_secrets(df).first().text == "nothing to see here"
