@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curato.llm.storage import stored
+from curato.llm.storage import Rounds
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     and their number of links bounded, and long chains shrink by half or more.  Links of a node with
     itself are ignored, repeated links count once, and an empty table gives an empty one.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                   "components")
+    rounds = Rounds(links.sparkSession, "components")
+    links = rounds.write(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
@@ -43,4 +43,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             )
         before = state
         hung = _to_smallest(_both_ways(links), larger_only=True).where("a <> b").distinct()
-        links = stored(_to_smallest(hung, larger_only=False).where("a > b").distinct(), "components")
+        links = rounds.write(_to_smallest(hung, larger_only=False).where("a > b").distinct())

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import language, mixing, pieces, quality, secret_scan, simhash, toxicity, vectors, warc
+from curato.llm import codes, divergence, language, mixing, neighbours, pieces, quality, secret_scan, simhash, toxicity, vectors, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +65,23 @@ def vectors_job(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents that are not held out."""
     return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def neighbours_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, by vec_id."""
+    vecs = _table(spark, root, "embeddings")
+    return neighbours.nearest(vecs, vecs.where("vec_id % 100 = 0"))
+
+
+def divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source differs from the others of its language, and by which terms."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code, its error and its label's, with a digest of the codebooks."""
+    coded, books = codes.compress(_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -3,7 +3,7 @@ reread and not the work before it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from curato.session import new_workspace
 
@@ -14,6 +14,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     The reread table has no lineage behind it and a known size, which Spark
     uses to choose its joins.
     """
-    path = new_workspace(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Rounds(df.sparkSession, purpose).write(df)
+
+
+class Rounds:
+    """Tables of which each is computed from the one before, where only the latest is kept."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.path = spark, purpose, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """`df` written and read back; the table that this object wrote before is removed."""
+        path, before = new_workspace(self.spark, self.purpose), self.path
+        df.write.parquet(path)
+        self.path = path
+        if before is not None:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)
