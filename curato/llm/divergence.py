@@ -3,10 +3,11 @@
 Terms that are rare in a language say nothing about its sources, so only those in `LEAST_DOCUMENTS` or more of its
 documents are kept.  They are found by their prefixes: prefixes of a few bytes are counted by documents first, and
 only those in enough documents are extended, to twice the length at each level, until the terms are complete.  A
-rare term is thus dropped by a short prefix, before its whole text is shuffled and counted.
+rare term is thus dropped by a short prefix, before its occurrences are counted by source.
 
 Texts are read once.  Each batch of documents becomes one row per language that numbers its terms and holds
-which document has which, and all levels work on these rows.
+which document has which, and all levels work on these rows.  Numbers are packed into binary values, which
+Spark moves as a whole.
 
 Shares are whole numbers in parts of `UNIT`, and all arithmetic is exact.
 """
@@ -35,8 +36,8 @@ CELLS = 1_000_000
 # Terms are runs of ASCII letters and of all characters beyond ASCII; A to Z are lower-cased, every other byte separates.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
-_BLOCK = """lang string, terms array<binary>, docs array<int>, doc_terms array<int>,
-    sources array<string>, count_sources array<int>, count_terms array<int>, counts array<bigint>"""
+_BLOCK = ("lang", "terms", "docs", "doc_terms", "sources", "by_source")
+_BLOCK_SCHEMA = "lang string, terms binary, docs binary, doc_terms binary, sources array<string>, by_source binary"
 
 
 def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +58,7 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and language: the terms, the pairs of a document and a term, and occurrences by source and term."""
     for batch in batches:
         for lang in pc.unique(batch.column("lang")):
             rows = batch.filter(pc.equal(batch.column("lang"), lang))
@@ -64,15 +66,15 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = max(1, len(terms))
             pairs, _ = counted(docs.astype(np.int64) * size + codes)
             sources = rows.column("source").dictionary_encode()
-            groups, counts = counted(sources.indices.to_numpy()[docs].astype(np.int64) * size + codes)
-            columns = (terms, pairs // size, pairs % size, sources.dictionary, groups // size, groups % size, counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang.as_py()]), *(pa.array([column], kind) for column, kind in zip(columns, _KINDS))], _NAMES
-            )
+            groups, counts = counted(codes.astype(np.int64) * len(rows) + sources.indices.to_numpy()[docs])
+            by_source = np.stack([groups // len(rows), groups % len(rows), counts])
+            numbers = ((pairs // size).astype(np.int32), (pairs % size).astype(np.int32))
+            columns = (lang.as_py(), b" ".join(terms.to_pylist()), *(n.tobytes() for n in numbers), sources.dictionary.to_pylist(), by_source.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([column]) for column in columns], _BLOCK)
 
 
-_NAMES = [column.split()[0] for column in _BLOCK.split(",")]
-_KINDS = [pa.list_(t) for t in (pa.binary(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.int64())]
+def _terms(joined: pa.BinaryScalar) -> pa.Array:
+    return pa.array(joined.as_py().split(b" ") if len(joined.as_py()) else [], pa.binary())
 
 
 def _prefix_counter(last: int, length: int) -> Callable:
@@ -81,8 +83,8 @@ def _prefix_counter(last: int, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                lang, terms, docs, codes = (batch.column(name)[i] for name in ("lang", "terms", "docs", "doc_terms"))
-                terms, docs, codes = terms.values, docs.values.to_numpy(), codes.values.to_numpy()
+                lang, terms = batch.column("lang")[i], _terms(batch.column("terms")[i])
+                docs, codes = (np.frombuffer(batch.column(name)[i].as_py(), np.int32) for name in ("docs", "doc_terms"))
                 long = pc.greater_equal(pc.binary_length(terms), last)
                 prefixes = pc.binary_slice(terms.filter(long), 0, length).dictionary_encode()
                 number = np.full(len(terms), -1, np.int64)
@@ -98,18 +100,66 @@ def _prefix_counter(last: int, length: int) -> Callable:
     return run
 
 
+def pack(rows: np.ndarray, size: int, places: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """`size` binary values, each with the pairs of a place and a count whose number in `rows` is its own; `rows` is sorted."""
+    ends = 16 * np.cumsum(np.bincount(rows, minlength=size))
+    data = np.stack([places, counts], axis=1).astype(np.int64)
+    return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+
+
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and count of every pair."""
+    pairs = np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, 2)
+    return np.repeat(np.arange(len(column)), pc.binary_length(column).to_numpy() // 16), pairs[:, 0], pairs[:, 1]
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, how often each source has each term."""
+    """Per block and term, how often each source has it; sources go by their place in `names`."""
     for batch in batches:
         for i in range(len(batch)):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            sources, terms = row["sources"].values, row["terms"].values
+            terms, names = _terms(batch.column("terms")[i]), batch.column("names")[i].values
+            codes, sources, counts = np.frombuffer(batch.column("by_source")[i].as_py(), np.int64).reshape(3, -1)
+            places = pc.index_in(batch.column("sources")[i].values, names).to_numpy(zero_copy_only=False)
+            own = pack(codes, len(terms), places[sources], counts)
+            yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("lang")[i], len(terms)), terms, own], ["lang", "term", "own"])
+
+
+def _added(rows: pa.Table, starts: np.ndarray) -> pa.Table:
+    """One row for each run of rows that begins at `starts`, with its counts added up by place."""
+    row, places, counts = unpack(rows["own"].combine_chunks())
+    run = np.searchsorted(starts, row, side="right") - 1
+    order = np.lexsort((places, run))
+    run, places, counts = run[order], places[order], counts[order]
+    first = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (places[1:] != places[:-1])))
+    own = pack(run[first], len(starts), places[first], np.add.reduceat(counts, first))
+    return rows.take(pa.array(starts)).set_column(2, "own", own)
+
+
+def _by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per term of rows sorted by language and term; of a term with many rows, only the sums are held."""
+
+    def unpacked(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(rows):
+            row, places, counts = unpack(rows["own"].combine_chunks())
+            starts = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(column)) for column in (places, counts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(row["lang"], len(row["counts"])), sources.take(row["count_sources"].values),
-                 terms.take(row["count_terms"].values), row["counts"].values],
-                ["lang", "source", "term", "n"],
+                [rows["lang"].combine_chunks(), rows["term"].combine_chunks(), pa.array(np.add.reduceat(counts, starts[:-1])), *lists],
+                ["lang", "term", "n", "places", "counts"],
             )
 
+    held = None
+    for batch in batches:
+        if len(batch):
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            changed = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in ("lang", "term")]
+            rows = _added(rows, np.append(0, np.flatnonzero(changed[0] | changed[1]) + 1))
+            held = rows.slice(len(rows) - 1)
+            yield from unpacked(rows.slice(0, len(rows) - 1))
+    if held is not None:
+        yield from unpacked(held)
+
 
 def frequent_terms(blocks: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Terms in `least` or more documents of their language: lang, term (bytes)."""
@@ -133,6 +183,15 @@ def share(count: Column, size: Column, terms: Column) -> Column:
     return F.lit(1) + F.call_function("div", F.lit(UNIT) * (count + 1).cast("decimal(25,0)"), (size + terms).cast("decimal(25,0)"))
 
 
+def shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for arrays, by long division in steps that fit into whole numbers; `sizes` include the terms."""
+    rest, value = counts + 1, 0
+    for _ in range(3):
+        rest = rest * 1_000
+        value, rest = value * 1_000 + rest // sizes, rest % sizes
+    return value + 1
+
+
 def excess(p: Column, q: Column) -> Column:
     """Squared difference of two shares over the second one, rounded down."""
     return F.call_function("div", (p - q) * (p - q), q)
@@ -141,22 +200,22 @@ def excess(p: Column, q: Column) -> Column:
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over terms of the excess of each source's share over each other's.
 
-    `base` has the share of a term that a source lacks, by the source's place; `places` and `shares` have the
-    sources that have the term.
+    `sizes` has the size of each source of the language, by place; `places` and `counts` have those with the term.
     """
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in pc.unique(batch.column("lang")):
             rows = batch.filter(pc.equal(batch.column("lang"), lang))
-            base = rows.column("base")[0].values.to_numpy()
-            total = sums.setdefault(lang.as_py(), np.zeros((len(base), len(base)), np.int64))
-            step = max(1, CELLS // len(base))
+            sizes = rows.column("sizes")[0].values.to_numpy() + rows.column("terms")[0].as_py()
+            total = sums.setdefault(lang.as_py(), np.zeros((len(sizes), len(sizes)), np.int64))
+            step = max(1, CELLS // len(sizes))
             for start in range(0, len(rows), step):
                 part = rows.slice(start, step)
-                table = np.tile(base, (len(part), 1))
-                places, shares = part.column("places"), part.column("shares")
-                table[pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()] = shares.flatten().to_numpy()
-                for place in range(len(base)):
+                table = np.tile(shares(np.zeros_like(sizes), sizes), (len(part), 1))
+                places = part.column("places").flatten().to_numpy()
+                counts = part.column("counts").flatten().to_numpy()
+                table[pc.list_parent_indices(part.column("places")).to_numpy(), places] = shares(counts, sizes[places])
+                for place in range(len(sizes)):
                     apart = table[:, place, None] - table
                     total[place] += (apart * apart // table).sum(axis=0)
     for lang, total in sums.items():
@@ -167,55 +226,58 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def term_counts(blocks: DataFrame, kept: DataFrame, names: DataFrame) -> DataFrame:
+    """Occurrences of the kept terms: lang, term, n, and places and counts of the sources that have it."""
+    found = blocks.drop("docs", "doc_terms").join(names, "lang").mapInArrow(_occurrences, "lang string, term binary, own binary")
+    return (
+        found.repartition("lang", "term")
+        .join(kept, ["lang", "term"], "left_semi")
+        .sortWithinPartitions("lang", "term")
+        .mapInArrow(_by_term, "lang string, term binary, n bigint, places array<bigint>, counts array<bigint>")
+    )
+
+
 def source_divergence(docs: DataFrame) -> DataFrame:
     """Differences of every source: lang, source, part, item, value and rank.
 
     `docs` has text, lang and source, where null counts as ''; every row is a document.  Part 'pair' compares
     a source with each other one of the language, over all kept terms.  Part 'term' has the `TOP_TERMS` terms that
     the source uses most beyond the language as a whole.  Ranks go by value, then by item.  A source whose
-    language keeps no term has pairs of value 0 and no terms; a language with one source has no pairs.
+    language keeps no term has pairs of value 0 and no terms; a language with one source has no pairs.  Texts of any
+    length are read whole.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    blocks = stored(docs.mapInArrow(_to_blocks, _BLOCK), "divergence-blocks")
+    blocks = stored(docs.mapInArrow(_to_blocks, _BLOCK_SCHEMA), "divergence-blocks")
     kept = stored(frequent_terms(blocks), "divergence-terms")
-    found = blocks.drop("docs", "doc_terms").mapInArrow(_occurrences, "lang string, source string, term binary, n bigint")
-    counts = stored(
-        found.join(kept, ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")),
-        "divergence-counts",
+    by_name = Window.partitionBy("lang").orderBy("source")
+    places = stored(
+        blocks.select("lang", F.explode("sources").alias("source")).distinct().withColumn("place", F.row_number().over(by_name) - 1),
+        "divergence-sources",
     )
+    in_order = F.array_sort(F.collect_list(F.struct("place", "source")))["source"]
+    counts = stored(term_counts(blocks, kept, places.groupBy("lang").agg(in_order.alias("names"))), "divergence-counts")
+
     zero = F.lit(0).cast("bigint")
-    groups = (
-        blocks.select("lang", F.explode("sources").alias("source")).distinct()
-        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("size")), ["lang", "source"], "left")
-        .join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
-        .select("lang", "source", F.coalesce("size", zero).alias("size"), F.coalesce("terms", zero).alias("terms"))
-    )
-    groups = stored(
-        groups.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1), "divergence-groups"
-    )
-    by_place = F.array_sort(F.collect_list(F.struct("place", share(zero, F.col("size"), F.col("terms")).alias("p"))))
-    langs = groups.where("terms > 0").groupBy("lang", "terms").agg(F.sum("size").alias("size"), by_place["p"].alias("base"))
-    own = counts.join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("size"), F.col("terms")))
-    # A term's row holds at most one entry for each source of the language.
-    profiles = stored(
-        own.groupBy("lang", "term")
-        .agg(F.collect_list(F.struct("source", "place", "p")).alias("own"), F.sum("n").alias("n"))
-        .join(langs, "lang")
-        .select("lang", "term", "own", share(F.col("n"), F.col("size"), F.col("terms")).alias("q"), "base"),
-        "divergence-profiles",
-    )
-    sums = profiles.select("lang", F.col("own.place").alias("places"), F.col("own.p").alias("shares"), "base").mapInArrow(
+    each = F.explode(F.arrays_zip("places", "counts")).alias("o")
+    sizes = counts.select("lang", each).groupBy("lang", F.col("o.places").alias("place")).agg(F.sum("o.counts").alias("size"))
+    by_place = F.array_sort(F.collect_list(F.struct("place", F.coalesce("size", zero).alias("size"))))["size"]
+    langs = places.join(sizes, ["lang", "place"], "left").groupBy("lang").agg(F.sum("size").alias("size"), by_place.alias("sizes"))
+    langs = stored(langs.join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang"), "divergence-languages")
+    profiles = counts.join(langs, "lang")
+
+    sums = profiles.select("lang", "places", "counts", "sizes", "terms").mapInArrow(
         _pair_sums, "lang string, place bigint, other bigint, value bigint"
     )
     sums = sums.groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
-    others = groups.select("lang", F.col("source").alias("item"), F.col("place").alias("other"))
-    pairs = groups.join(others, "lang").where("place <> other").join(sums, ["lang", "place", "other"], "left").select(
+    others = places.select("lang", F.col("source").alias("item"), F.col("place").alias("other"))
+    pairs = places.join(others, "lang").where("place <> other").join(sums, ["lang", "place", "other"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", zero).alias("value")
     )
-    terms = profiles.select("lang", "term", "q", F.explode("own").alias("o")).where("o.p > q").select(
-        "lang", "o.source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"),
-        excess(F.col("o.p"), F.col("q")).alias("value"),
-    )
+    own = profiles.select("lang", "term", share(F.col("n"), F.col("size"), F.col("terms")).alias("q"), "sizes", "terms", each)
+    own = own.select("lang", "term", "q", F.col("o.places").alias("place"), share(F.col("o.counts"), F.col("sizes")[F.col("o.places").cast("int")], F.col("terms")).alias("p"))
     ranked = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
+    terms = own.where("p > q").join(places, ["lang", "place"]).select(
+        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), excess(F.col("p"), F.col("q")).alias("value")
+    )
     pairs, terms = (df.withColumn("rank", F.row_number().over(ranked)) for df in (pairs, terms))
     return pairs.union(terms.where(F.col("rank") <= TOP_TERMS))

@@ -72,5 +72,5 @@ def test_empty_table(spark):
 
 def test_prefixes_drop_rare_terms_and_keep_shared_stems(spark):
     docs = [(i, text, "x", "a", 0) for i, text in enumerate(["abcdefghA abcdefgh", "abcdefghB abcdefgh", "abcdefghC abcdefgh"])]
-    blocks = spark.createDataFrame(docs, SCHEMA).select("lang", "source", "text").mapInArrow(divergence._to_blocks, divergence._BLOCK)
+    blocks = spark.createDataFrame(docs, SCHEMA).select("lang", "source", "text").mapInArrow(divergence._to_blocks, divergence._BLOCK_SCHEMA)
     assert [bytes(r.term) for r in divergence.frequent_terms(blocks).collect()] == [b"abcdefgh"]
