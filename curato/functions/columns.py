@@ -56,6 +56,11 @@ FEMALE_LABEL = "여성"
 DISCOUNT_MARK = "할인"
 OTHER_REGION = "기타"
 
+# Text that is a whole number, and text that is any number.  Spark's own cast also
+# takes type suffixes, as in "12d".
+WHOLE_TEXT = r"\A[+-]?[0-9]+\z"
+NUMBER_TEXT = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+
 # Rank label parts: daily, weekly, monthly.
 RANK_PARTS = ("일간", "주간", "월간")
 
@@ -81,21 +86,14 @@ def lenient_int(v) -> Column:
     """A JSON scalar held as a variant, read as an integer the lenient way.
 
     A number other than 0 gives its integer part (3.7 gives 3, 0.5 gives 0),
-    the number 0 gives NULL, a string of decimal digits (optionally signed,
-    surrounding white space allowed) gives its value so "0" gives 0;
-    anything else gives NULL.
+    the number 0 gives NULL, a string of decimal digits (optionally signed)
+    gives its value so "0" gives 0; anything else gives NULL.
     """
     v = _col(v)
     t = variant_type(v)
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(
-            t == "STRING",
-            F.when(
-                text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"),
-                F.trim(F.regexp_replace(text, r"(?U)\s", " ")).try_cast("int"),
-            ),
-        )
+        F.when(t == "STRING", F.when(text.rlike(WHOLE_TEXT), text.try_cast("int")))
         .when(
             is_numeric_type(t) & (F.try_variant_get(v, "$", "double") != 0),
             F.try_variant_get(v, "$", "int"),
@@ -115,7 +113,7 @@ def lenient_float(v) -> Column:
     text = F.try_variant_get(v, "$", "string")
     num = F.try_variant_get(v, "$", "double")
     return (
-        F.when((t == "STRING") & (text != ""), text.try_cast("double"))
+        F.when(t == "STRING", F.when(text.rlike(NUMBER_TEXT), text.try_cast("double")))
         .when(is_numeric_type(t) & (num != 0), num)
         .when((t == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(1.0))
     )

@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curato.operators.dedup import any_null, keep_last
 from curato.schemas import EXHIBITIONS, PRICE_KEY, SNAPSHOT_KEY
@@ -30,39 +31,53 @@ def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast `df` to a table schema; missing columns become NULL."""
+def conform(df: DataFrame, schema, defaults: dict[str, F.Column] | None = None) -> DataFrame:
+    """Select and convert `df` to a table schema.
+
+    JSON text is parsed where the table has a nested column.  A missing or NULL value becomes its column's
+    default if there is one; values that don't fit their type become NULL."""
     cols = []
     for f in schema.fields:
+        value = F.lit(None).cast(f.dataType)
         if f.name in df.columns:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name)
-                        if f.dataType.simpleString() != df.schema[f.name].dataType.simpleString()
-                        else F.col(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            own, value = df.schema[f.name].dataType, F.col(f.name)
+            if isinstance(own, T.StringType) and isinstance(f.dataType, (T.ArrayType, T.StructType)):
+                value = F.from_json(value, f.dataType)
+            elif own.simpleString() != f.dataType.simpleString():
+                value = value.try_cast(f.dataType)
+        if defaults and f.name in defaults:
+            value = F.coalesce(value, defaults[f.name].cast(f.dataType))
+        cols.append(value.alias(f.name))
     return df.select(*cols)
 
 
+def drop_missing_keys(batch: DataFrame, key: str = "exhibition_id", counted: Observation | None = None) -> DataFrame:
+    """The rows of `batch` whose key is neither NULL nor ''.
+
+    `counted` gets the number of dropped rows as `dropped`, in the pass that writes the batch."""
+    missing = F.coalesce(F.col(key) == "", F.lit(True))
+    if counted is not None:
+        batch = batch.observe(counted, F.count_if(missing).alias("dropped"))
+    return batch.where(~missing)
+
+
 def upsert_exhibitions(
     target: DataFrame,
     batch: DataFrame,
     run_ts,
-    order_by: Sequence[str] | None = None,
+    order_by: Sequence[str | F.Column],
 ) -> DataFrame:
     """Latest-state upsert on exhibition_id.
 
-    The batch is first reduced to one row per id (the last by `order_by`).
+    Rows without an id are dropped, and the batch is reduced to one row per
+    id, the last by `order_by`; an empty order says that ids don't repeat.
     New ids are inserted; matched ids take every batch column, NULLs
     included, except the insert-only coordinates; batch ids become active
     with crawled_at = updated_at = run_ts.  Ids outside the batch are kept
     unchanged.  One full outer join on the key, no per-row lookups.
     """
-    b = conform(batch, EXHIBITIONS)
-    if order_by:
-        b = keep_last(batch, ["exhibition_id"], order_by)
-        b = conform(b, EXHIBITIONS)
-    else:
-        b = b.dropDuplicates(["exhibition_id"])
+    b = drop_missing_keys(batch)
+    b = conform(keep_last(b, ["exhibition_id"], order_by) if order_by else b, EXHIBITIONS)
     ts = _ts(run_ts)
     t = conform(target, EXHIBITIONS).withColumn("_in_t", F.lit(True))
     b = b.withColumn("_in_b", F.lit(True))
@@ -100,12 +115,14 @@ def upsert_prices(
 ) -> DataFrame:
     """Upsert price options on the four-part key.
 
-    The batch keeps one row per key (NULL parts equal).  Stored rows whose
+    Rows without an exhibition are dropped, and the batch keeps one row per
+    key (NULL parts equal).  Stored rows whose
     key has no NULL part and equals a batch key are replaced; batch rows
     with a NULL key part are appended (they never match); stored options
     missing from the batch stay.  Batch rows get crawled_at = run_ts.
     """
-    b = latest_per_key(batch, keys, list(order_by)) if order_by else batch
+    b = drop_missing_keys(batch)
+    b = latest_per_key(b, keys, list(order_by)) if order_by else b
     b = b.withColumn("crawled_at", _ts(run_ts))
     b = b.select(*target.columns)
     matchable = b.where(~any_null(keys)).select(*keys).distinct()
@@ -129,7 +146,7 @@ def upsert_snapshots(
     rerun replaces just the ids it contains.
     """
     day = F.lit(as_of).cast("date")
-    b = batch.withColumn("snapshot_date", day).withColumn("crawled_at", _ts(run_ts))
+    b = drop_missing_keys(batch).withColumn("snapshot_date", day).withColumn("crawled_at", _ts(run_ts))
     b = b.select(*target_day.columns)
     kept = target_day.join(b.select(*keys).distinct(), list(keys), "left_anti").select(*target_day.columns)
     return kept.unionByName(b)
@@ -185,6 +202,7 @@ __all__ = [
     "cascade_delete",
     "conform",
     "deactivation_counts",
+    "drop_missing_keys",
     "latest_per_key",
     "mark_inactive",
     "replace_day",

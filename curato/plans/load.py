@@ -119,7 +119,7 @@ def apply_batch(
     stored = warehouse.tables(spark)
     seen = batch.exhibitions.select("exhibition_id")
     counts = M.deactivation_counts(stored["exhibition_state"], seen)
-    upserted = M.upsert_exhibitions(stored["exhibition_state"], exhibition_rows(batch.exhibitions), run_ts)
+    upserted = M.upsert_exhibitions(stored["exhibition_state"], exhibition_rows(batch.exhibitions), run_ts, order_by=[])
     new_prices = M.upsert_prices(stored["price_option_state"], option_rows(batch.options, run_ts), run_ts, order_by=[])
     latest = {"exhibition_state": M.mark_inactive(upserted, seen, run_ts), "price_option_state": new_prices}
     daily = {"audience_snapshots": stats_rows(batch.stats), "rank_snapshots": history_rows(batch.exhibitions)}

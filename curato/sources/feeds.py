@@ -57,6 +57,7 @@ def _listing_pages(feed: DataFrame) -> DataFrame:
         "page",
         items.alias("items"),
         F.coalesce(F.size(items) > 0, F.lit(False)).alias("good"),
+        v.isNotNull().alias("readable"),
     )
 
 
@@ -67,6 +68,18 @@ def _cutoffs(pages: DataFrame) -> DataFrame:
     )
 
 
+def listing_ends(feed: DataFrame) -> DataFrame:
+    """Per run: the first bad page, and whether the listing was cut there.
+
+    A listing normally ends with a valid page without items.  It was cut if the first bad page failed or isn't
+    JSON, or if any later page landed."""
+    pages = _listing_pages(feed).select("run_id", "page", "good", "readable")
+    bad = F.struct("page", "readable")
+    ends = pages.groupBy("run_id").agg(F.min(F.when(~F.col("good"), bad)).alias("bad"), F.max("page").alias("last_page"))
+    cut = ~F.col("bad.readable") | (F.col("last_page") > F.col("bad.page"))
+    return ends.select("run_id", F.col("bad.page").alias("first_bad_page"), F.coalesce(cut, F.lit(False)).alias("is_cut"))
+
+
 def _goods_code(item) -> tuple:
     code = V.field(item, "goodsCode")
     t = V.variant_type(code)
@@ -275,6 +288,10 @@ _ITEM_FIELDS = (
 _ITEM_SCHEMA = ", ".join(f"{n} variant" for n in _ITEM_FIELDS)
 
 
+# A JSON string whose text begins like an object or an array.
+_TEXT_LIKE_JSON = r'"\s*(?:[\[{]|\\u00[57][bB])'
+
+
 def _is_json_object(text) -> F.Column:
     return F.ltrim(text).startswith("{")
 
@@ -283,6 +300,29 @@ def _is_json_array(text) -> F.Column:
     return F.ltrim(text).startswith("[")
 
 
+def _is_text(v) -> F.Column:
+    return F.coalesce(V.variant_type(v) == "STRING", F.lit(False))
+
+
+def _members(text) -> F.Column:
+    """Entries of a JSON object as text, in body order.
+
+    Spark gives a string without its quotes, so one that holds JSON would look like an object.  Where the
+    text has such a string, the types are read too, and strings become NULL."""
+    plain = F.from_json(text, "map<string,string>")
+    typed = F.from_json(text, "map<string,variant>")
+    checked = F.transform_values(plain, lambda k, v: F.when(~_is_text(F.element_at(typed, k)), v))
+    return F.when(F.rlike(text, F.lit(_TEXT_LIKE_JSON)), checked).otherwise(plain)
+
+
+def _elements(text) -> F.Column:
+    """Elements of a JSON array as text; see `_members` for strings."""
+    plain = F.from_json(text, "array<string>")
+    typed = F.from_json(text, "array<variant>")
+    checked = F.transform(plain, lambda v, i: F.when(~_is_text(F.get(typed, i)), v))
+    return F.when(F.rlike(text, F.lit(_TEXT_LIKE_JSON)), checked).otherwise(plain)
+
+
 def price_trees(feed: DataFrame) -> DataFrame:
     """The seat-grade map of each usable price response, in body order.
 
@@ -293,13 +333,13 @@ def price_trees(feed: DataFrame) -> DataFrame:
     latest = L.latest_responses(feed).select(
         "run_id",
         F.col("key").alias("exhibition_id"),
-        F.when(_is_json_object(F.col("body")), F.from_json("body", "map<string,string>")).alias("top"),
+        F.when(_is_json_object(F.col("body")), _members(F.col("body"))).alias("top"),
     )
     top = F.col("top")
     has_common = F.map_contains_key(top, F.lit("common"))
     message = F.from_json(F.element_at(top, F.lit("common")), "message string")["message"]
     data_text = F.element_at(top, F.lit("data"))
-    inner = F.when(_is_json_object(data_text), F.from_json(data_text, "map<string,string>"))
+    inner = F.when(_is_json_object(data_text), _members(data_text))
     tree = F.when(has_common, F.when(message == "success", inner)).otherwise(top)
     return latest.select("run_id", "exhibition_id", tree.alias("tree")).where(
         F.col("tree").isNotNull() & (F.size("tree") > 0)
@@ -316,7 +356,7 @@ def price_items(feed: DataFrame) -> DataFrame:
         "exhibition_id",
         "grade_pos",
         "seat_grade_name",
-        F.posexplode(F.from_json("g", "map<string,string>")).alias("type_pos", "price_type_name", "t"),
+        F.posexplode(_members(F.col("g"))).alias("type_pos", "price_type_name", "t"),
     )
     items = types.where(_is_json_array(F.col("t"))).select(
         "run_id",
@@ -325,7 +365,7 @@ def price_items(feed: DataFrame) -> DataFrame:
         "seat_grade_name",
         "type_pos",
         "price_type_name",
-        F.posexplode(F.from_json("t", "array<string>")).alias("item_pos", "i"),
+        F.posexplode(_elements(F.col("t"))).alias("item_pos", "i"),
     )
     parsed = items.where(_is_json_object(F.col("i"))).withColumn("i", F.from_json("i", _ITEM_SCHEMA))
     i = F.col("i")

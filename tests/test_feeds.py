@@ -219,3 +219,41 @@ def test_unwrap_envelope_rules_per_feed(feed):
         for key, _, usable in items:
             assert out[(name, key)] == (True, usable), (name, key)
         assert out[(name, "never-ok")] == (False, False)
+
+
+def test_text_that_looks_like_json_is_no_branch_of_the_price_tree(feed):
+    item = {"seatGrade": "1", "priceGrade": "2", "priceTypeCode": "3", "salesPrice": 100}
+    text = json.dumps({"type": [item]})
+    trees = {
+        "tree": json.dumps(envelope(text)),
+        "grade": {"grade": text, "good": {"type": [item]}},
+        "list": {"grade": {"text": json.dumps([item]), "good": [item]}},
+        "item": {"grade": {"type": [json.dumps(item), item]}},
+        "escaped": '{"grade": "\\u007b\\"type\\": [{\\"salesPrice\\": 1}]}", "good": {"type": [{"salesPrice": 2}]}}',
+    }
+    got = P.flatten_prices(feed([response("r", key, body) for key, body in trees.items()])).collect()
+    assert sorted((r["exhibition_id"], r["grade_pos"], r["type_pos"], r["item_pos"]) for r in got) == [
+        ("escaped", 1, 0, 0), ("grade", 1, 0, 0), ("item", 0, 0, 1), ("list", 0, 1, 0)
+    ]
+
+
+def test_numbers_in_text_are_whole_texts(feed):
+    values = {"37.5f": None, "12d": None, " 12 ": 12.0, "1e2": 100.0, "0": 0.0, "": None, "nan": None, ".5": 0.5, "5.": 5.0}
+    rows = [response("r", i, envelope({"latitude": text})) for i, text in enumerate(values)]
+    got = {int(r["place_code"]): r["latitude"] for r in P.read_places(feed(rows)).collect()}
+    assert [got[i] for i in range(len(values))] == list(values.values())
+    ranks = {" 12 ": None, "12": 12, "-3": -3, "3.7": None, "12\n": None, "99999999999": None}
+    rows = [response("r", i, envelope({"dayRank": text})) for i, text in enumerate(ranks)]
+    got = {int(r["exhibition_id"]): r["day_rank"] for r in P.read_summaries(feed(rows)).collect()}
+    assert [got[i] for i in range(len(ranks))] == list(ranks.values())
+
+
+def test_a_valid_page_without_items_ends_a_listing_and_anything_else_cuts_it(feed):
+    page = [{"goodsCode": "1"}]
+    runs = {
+        "whole": ({1: page, 2: page}, None, False), "ended": ({1: page, 2: []}, 2, False), "failed": ({1: page, 2: None}, 2, True),
+        "html": ({1: page, 2: "<html>"}, 2, True), "gap": ({1: page, 2: [], 10: page}, 2, True), "late end": ({1: page, 2: [], 3: []}, 2, True),
+    }
+    rows = [response(run, number, body, ok=body is not None) for run, (pages, *_) in runs.items() for number, body in pages.items()]
+    got = {r["run_id"]: (r["first_bad_page"], r["is_cut"]) for r in P.listing_ends(feed(rows)).collect()}
+    assert got == {run: want for run, (_, *want) in runs.items() for want in [tuple(want)]}

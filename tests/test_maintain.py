@@ -7,7 +7,9 @@ import datetime as dt
 from collections import Counter
 
 from compare import norm
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curato.operators import maintain as M
 from curato.plans.load import Warehouse
@@ -39,8 +41,8 @@ def test_upsert_exhibitions_keeps_coordinates_and_reactivates(spark):
          "longitude": decimal.Decimal("126.0000000"), "genre": None},
         {"exhibition_id": "3", "title": "c", "latitude": decimal.Decimal("35.1000000")},
     ])
-    once = M.upsert_exhibitions(target, batch, RUN_TS)
-    twice = M.upsert_exhibitions(once, batch, RUN_TS)
+    once = M.upsert_exhibitions(target, batch, RUN_TS, order_by=["updated_at"])
+    twice = M.upsert_exhibitions(once, batch, RUN_TS, order_by=["updated_at"])
     out = {r["exhibition_id"]: r for r in once.collect()}
     assert set(out) == {"1", "2", "3"}
     one = out["1"]
@@ -49,10 +51,42 @@ def test_upsert_exhibitions_keeps_coordinates_and_reactivates(spark):
     assert out["2"]["updated_at"] == old and out["2"]["is_active"] is True
     assert out["3"]["latitude"] == decimal.Decimal("35.1000000")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    empty = M.upsert_exhibitions(target, batch.limit(0), RUN_TS)
+    empty = M.upsert_exhibitions(target, batch.limit(0), RUN_TS, order_by=["updated_at"])
     assert sorted(map(tuple, empty.collect())) == sorted(map(tuple, target.collect()))
 
 
+def test_upserts_drop_missing_keys_and_let_the_last_row_win(spark):
+    target = _exhibitions(spark, [{"exhibition_id": "1", "title": "old", "is_active": True}])
+    days = [dt.datetime(2026, 10, d) for d in range(1, 5)]
+    batch = _exhibitions(spark, [
+        {"exhibition_id": key, "title": f"{key} {i}", "updated_at": day}
+        for i, day in enumerate(days) for key in ("1", "2", None, "")
+    ]).repartition(4)
+    got = M.upsert_exhibitions(target, batch, RUN_TS, order_by=["updated_at"]).collect()
+    assert {(r["exhibition_id"], r["title"]) for r in got} == {("1", "1 3"), ("2", "2 3")} and len(got) == 2
+
+    counted = Observation("upsert")
+    assert M.drop_missing_keys(batch, counted=counted).count() == 8 and counted.get["dropped"] == 8
+
+    prices = spark.createDataFrame(
+        [(key, "a", "b", None, n) for n, key in enumerate(("1", None, ""))],
+        "exhibition_id string, seat_grade string, price_grade string, price_type_code string, sales_price int",
+    ).withColumn("crawled_at", F.lit(RUN_TS))
+    assert [r["exhibition_id"] for r in M.upsert_prices(prices.limit(0), prices, RUN_TS).collect()] == ["1"]
+    day = prices.select("exhibition_id", F.lit(RUN_TS).cast("date").alias("snapshot_date"), "crawled_at")
+    assert [r["exhibition_id"] for r in M.upsert_snapshots(day.limit(0), day, RUN_TS.date(), RUN_TS).collect()] == ["1"]
+
+
+def test_conform_parses_json_text_and_sets_defaults(spark):
+    rows = [("1", '[{"name": "a", "price": 5}]', None, "12.345"), ("2", "no json", False, "1000")]
+    schema = T.StructType([f for f in EXHIBITIONS.fields if f.name in ("exhibition_id", "prices_raw", "is_active")]
+                          + [T.StructField("rate", T.DecimalType(5, 2))])
+    batch = spark.createDataFrame(rows, "exhibition_id string, prices_raw string, is_active boolean, rate string")
+    one, two = M.conform(batch, schema, {"is_active": F.lit(True)}).orderBy("exhibition_id").collect()
+    assert one["prices_raw"][0]["price"] == 5 and one["is_active"] is True and str(one["rate"]) == "12.35"
+    assert two["prices_raw"] is None and two["is_active"] is False and two["rate"] is None
+
+
 def _key(r):
     return tuple(r[k] for k in PRICE_KEY)
 
