@@ -32,6 +32,7 @@ from curato.plans.batch import DETAIL_BASE_URL, Feeds, batch_exhibitions, build_
 from curato.plans.batch import enriched_listing, price_lists, reconstructed_prices, resolve_location
 from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.publish import publish_models
+from curato.plans.replay import judge_runs, replay_runs, run_effects
 from curato.schemas import FEEDS, PRICE_KEY, WAREHOUSE
 from curato.session import new_workspace
 from curato.sources import feeds as P
@@ -599,6 +600,18 @@ def daily_crawl_load_job(spark: SparkSession, root: str, run_id: str | None = No
     return apply_batch(spark, Warehouse.at(root), batch, info["as_of"], info["run_ts"], folder).report
 
 
+def guarded_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all complete runs in order, except those whose listing was cut short, and report each run's effect."""
+    complete = runs(spark, root)
+    feeds = Feeds.read(spark, root).of_runs(complete)
+    batch = build_batch(feeds).computed(spark)
+    ids = batch.exhibitions.select("run_id", "exhibition_id")
+    judged = judge_runs(complete, P.listing_ends(feeds.listing_pages), ids)
+    stored = Warehouse.at(root)
+    replay_runs(spark, stored, batch, judged, new_workspace(spark, "guarded-loads"))
+    return run_effects(spark, stored.read(spark, "exhibition_state"), ids, judged)
+
+
 def daily_refresh_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The scheduled daily job: load one run, rebuild all models, log the summary.
 

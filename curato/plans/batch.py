@@ -54,6 +54,11 @@ class Feeds:
             frames[name] = df
         return cls(**frames)
 
+    def of_runs(self, runs: DataFrame) -> "Feeds":
+        """The rows of the given runs; `runs` has one row per run."""
+        ids = F.broadcast(runs.select("run_id"))
+        return Feeds(**{name: feed.join(ids, "run_id", "left_semi") for name, feed in vars(self).items()})
+
 
 def _picked(s: str, fallback: str) -> F.Column:
     sc = F.col(s)
