@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,18 @@ from curato.functions import text as X
 from curato.operators import maintain as M
 from curato.operators import pricing
 from curato.operators import quality as Q
+from curato.operators.rejects import rejected_values
 from curato.plans import history as H
 from curato.plans import models as MD
 from curato.plans import monitor as MON
 from curato.plans import reports as R
+from curato.plans import versions as VS
 from curato.plans.batch import DETAIL_BASE_URL, Feeds, batch_exhibitions, build_batch
-from curato.plans.batch import enriched_listing, price_lists, reconstructed_prices, resolve_location
+from curato.plans.batch import enriched_listing, price_lists, reconstructed_prices, resolve_location, titled_listing
 from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.publish import publish_models
 from curato.plans.replay import judge_runs, replay_runs, run_effects
-from curato.schemas import FEEDS, PRICE_KEY, WAREHOUSE
+from curato.schemas import FEEDS, PRICE_KEY, PRICE_POLL, WAREHOUSE
 from curato.session import new_workspace
 from curato.sources import feeds as P
 from curato.sources import landed as L
@@ -552,27 +555,29 @@ def unwrap_envelope_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_tables_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """A run's batch coerced to the warehouse tables' types, as one row per
-    table with the number of rows and whether every column has its stored type."""
-    from curato.plans.load import exhibition_rows, history_rows, option_rows, stats_rows
+    """A run's batch as it would be written, every row as JSON text: table_name, exhibition_id and stored.
 
+    All columns have their table's type, JSON text is parsed, and is_active and crawled_at are set."""
     info = run_info(spark, root, run_id)
     batch = build_batch(Feeds.read(spark, root, info["run_id"]))
+    defaults = {"is_active": F.lit(True), "crawled_at": F.lit(info["run_ts"])}
+    day = {"snapshot_date": F.lit(info["as_of"])}
     parts = {
-        "exhibition_state": exhibition_rows(batch.exhibitions),
-        "price_option_state": option_rows(batch.options, info["run_ts"]),
-        "audience_snapshots": stats_rows(batch.stats),
-        "rank_snapshots": history_rows(batch.exhibitions),
+        "exhibition_state": M.conform(batch.exhibitions, WAREHOUSE["exhibition_state"], defaults),
+        "price_option_state": M.conform(batch.options, WAREHOUSE["price_option_state"], defaults),
+        "audience_snapshots": M.conform(batch.stats, WAREHOUSE["audience_snapshots"], defaults | day),
+        "rank_snapshots": M.conform(batch.exhibitions, WAREHOUSE["rank_snapshots"], defaults | day),
     }
-    out = None
-    for name, df in parts.items():
-        expected = [f for f in WAREHOUSE[name].fields if f.name in df.columns]
-        typed = all(df.schema[f.name].dataType.simpleString() == f.dataType.simpleString() for f in expected)
-        row = df.agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", F.lit(typed).alias("typed")
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    rows = [df.select(F.lit(name).alias("table_name"), "exhibition_id", F.to_json(F.struct("*")).alias("stored")) for name, df in parts.items()]
+    return reduce(DataFrame.union, rows)
+
+
+def rejected_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landed values that don't fit their column, of all complete runs, to a quarantine table."""
+    rejected = rejected_values(Feeds.read(spark, root).of_runs(runs(spark, root)))
+    path = new_workspace(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- loads
@@ -600,6 +605,28 @@ def daily_crawl_load_job(spark: SparkSession, root: str, run_id: str | None = No
     return apply_batch(spark, Warehouse.at(root), batch, info["as_of"], info["run_ts"], folder).report
 
 
+def exhibition_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each exhibition's title, venue and dates changed over all complete runs."""
+    complete = runs(spark, root)
+    return VS.exhibition_versions(titled_listing(Feeds.read(spark, root).of_runs(complete)), complete)
+
+
+def run_over_run_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Polled prices that differ from the run before."""
+    return VS.price_changes(P.flatten_prices(_feed(spark, root, PRICE_POLL)), runs(spark, root))
+
+
+def repair_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the exhibition table anew with missing coordinates found in the landed places, and report them."""
+    repaired = VS.repair_coordinates(
+        _table(spark, root, "exhibition_state"), P.read_summaries(_feed(spark, root, "summary_feed")),
+        P.read_places(_feed(spark, root, "place_feed")), runs(spark, root),
+    )
+    path = L.table_path(new_workspace(spark, "repaired"), "exhibition_state")
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path).select("exhibition_id", "latitude", "longitude", "source")
+
+
 def guarded_loads_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply all complete runs in order, except those whose listing was cut short, and report each run's effect."""
     complete = runs(spark, root)

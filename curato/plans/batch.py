@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curato.functions import columns as C
 from curato.operators import pricing
+from curato.operators.spread import join_facts
 from curato.plans.reports import option_batch
 from curato.session import checkpoint_root
 from curato.sources import feeds as P
@@ -65,6 +66,14 @@ def _picked(s: str, fallback: str) -> F.Column:
     return F.when(sc.isNotNull() & (sc.cast("string") != ""), sc).otherwise(F.col(fallback))
 
 
+def titled_listing(feeds: Feeds) -> DataFrame:
+    """Title, venue and dates of every listed exhibition, as in the batch, without its other columns."""
+    texts = ("title", "venue", "start_date", "end_date")
+    s = P.read_summaries(feeds.summary_feed).select("run_id", "exhibition_id", *[F.col(c).alias("s_" + c) for c in texts])
+    j = P.read_listing(feeds.listing_pages).join(s, ["run_id", "exhibition_id"], "left")
+    return j.select("run_id", "exhibition_id", *[_picked("s_" + c, c).alias(c) for c in texts])
+
+
 def enriched_listing(feeds: Feeds, base_url: str = DETAIL_BASE_URL) -> DataFrame:
     """Listing rows joined with their summary and place (both optional)."""
     listing = P.read_listing(feeds.listing_pages)
@@ -84,8 +93,10 @@ def enriched_listing(feeds: Feeds, base_url: str = DETAIL_BASE_URL) -> DataFrame
         F.lit(True).alias("_has_p"),
     )
     j = listing.join(s, ["run_id", "exhibition_id"], "left")
-    j = j.join(p, (j["run_id"] == p["run_id"]) & (j["s_place_code"] == p["s_place_code"])
-               & (j["s_place_code"] != ""), "left").drop(p["run_id"]).drop(p["s_place_code"])
+    # One venue hosts about a tenth of all exhibitions.  A place is asked for once for each of its exhibitions.
+    asked = feeds.place_feed.groupBy("run_id", F.col("key").alias("s_place_code")).agg(F.count("*").alias("rows"))
+    j = j.withColumn("s_place_code", F.nullif("s_place_code", F.lit("")))
+    j = join_facts(j, p, ["run_id", "s_place_code"], F.col("exhibition_id"), asked)
     venue = _picked("s_venue", "venue")
     return j.select(
         "run_id",

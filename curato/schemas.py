@@ -19,6 +19,9 @@ FEEDS = (
 
 DETAIL_FEEDS = FEEDS[1:]
 
+# Prices asked for once more in each run; no part of a run's batch.
+PRICE_POLL = "price_poll_feed"
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),

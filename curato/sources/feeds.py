@@ -94,8 +94,8 @@ def _goods_code(item) -> tuple:
     return valid, text
 
 
-def listing_items(feed: DataFrame) -> DataFrame:
-    """Every item on the kept pages of each run, with (page, position)."""
+def listing_items(feed: DataFrame, with_code: bool = True) -> DataFrame:
+    """Every item on the kept pages of each run, with (page, position); only those with a code, or only those without."""
     pages = _listing_pages(feed)
     cut = _cutoffs(pages)
     kept = pages.join(cut, "run_id").where(
@@ -103,12 +103,15 @@ def listing_items(feed: DataFrame) -> DataFrame:
     )
     exploded = kept.select("run_id", "page", F.posexplode("items").alias("position", "item"))
     valid, code = _goods_code(F.col("item"))
-    return exploded.where(valid).withColumn("exhibition_id", code)
+    valid = F.coalesce(valid, F.lit(False))
+    return exploded.where(valid if with_code else ~valid).withColumn("exhibition_id", code)
 
 
-def read_listing(feed: DataFrame) -> DataFrame:
+def read_listing(feed: DataFrame, *extra: str) -> DataFrame:
     """One row per run and exhibition from the listing pages kept before the
-    first failed or empty page; the first occurrence by (page, position) wins."""
+    first failed or empty page; the first occurrence by (page, position) wins.
+
+    `extra` may name `item`, the landed item itself."""
     items = listing_items(feed)
     first = Window.partitionBy("run_id", "exhibition_id").orderBy("page", "position")
     it = F.col("item")
@@ -133,6 +136,7 @@ def read_listing(feed: DataFrame) -> DataFrame:
             C.weekly_rank_label(week).alias("rank"),
             V.text_or(V.field(it, "ageLimit")).alias("age_limit"),
             V.text_or(V.field(it, "subCategoryName")).alias("category"),
+            *extra,
         )
     )
 
@@ -173,9 +177,11 @@ def summary_payloads(feed: DataFrame) -> DataFrame:
     return _usable_objects(feed, L.object_payload).withColumnRenamed("key", "exhibition_id")
 
 
-def read_summaries(feed: DataFrame, detail_base: str | None = None) -> DataFrame:
+def read_summaries(feed: DataFrame, *extra: str) -> DataFrame:
     """Product summaries: texts, place code, dates, ranks and rank label,
-    image, hours and notice split from the description template."""
+    image, hours and notice split from the description template.
+
+    `extra` may name `d`, the landed data object itself."""
     d = F.col("d")
     base = summary_payloads(feed).select(
         "run_id",
@@ -196,6 +202,7 @@ def read_summaries(feed: DataFrame, detail_base: str | None = None) -> DataFrame
         ).alias("image_url"),
         V.text_or(V.field(d, "playTime")).alias("_play_time"),
         V.text_or(V.field(d, "displayTemplate"), None).alias("_template"),
+        *extra,
     ).withColumn("_lines", X.template_lines(F.col("_template")))
     t_hours, t_notice = X.split_lines(F.col("_lines"), F.col("_template"))
     play = F.col("_play_time")
@@ -219,16 +226,22 @@ def read_summaries(feed: DataFrame, detail_base: str | None = None) -> DataFrame
         hours.alias("hours"),
         t_notice.alias("notice"),
         F.lit(None).cast("string").alias("address"),
+        *extra,
     )
 
 
 # ---------------------------------------------------------------- places
 
 
+def place_payloads(feed: DataFrame) -> DataFrame:
+    """Usable place responses: run_id, key and the data object `d`."""
+    return _usable_objects(feed, L.object_payload)
+
+
 def read_places(feed: DataFrame) -> DataFrame:
     """Address and coordinates per run and place code."""
     d = F.col("d")
-    return _usable_objects(feed, L.object_payload).select(
+    return place_payloads(feed).select(
         "run_id",
         F.col("key").alias("place_code"),
         V.text_or(V.field(d, "placeAddress")).alias("address"),
@@ -346,8 +359,10 @@ def price_trees(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_items(feed: DataFrame) -> DataFrame:
-    """One row per price option in source order, with the raw item fields."""
+def price_items(feed: DataFrame, *extra: str) -> DataFrame:
+    """One row per price option in source order, with the raw item fields.
+
+    `extra` may name `i`, the landed item's own fields."""
     grades = price_trees(feed).select(
         "run_id", "exhibition_id", F.posexplode("tree").alias("grade_pos", "seat_grade_name", "g")
     )
@@ -386,6 +401,7 @@ def price_items(feed: DataFrame) -> DataFrame:
         V.number_or(i["originPrice"], "int").alias("item_origin_price"),
         V.number_or(i["discountRate"], "double").alias("item_discount_rate"),
         V.text_or(i["priceGradeName"], None).alias("element_name"),
+        *extra,
     )
 
 
@@ -414,7 +430,7 @@ def flatten_prices(feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- statistics
 
-_RATE_FIELDS = (
+RATE_FIELDS = (
     ("age10_rate", "age10Rate"),
     ("age20_rate", "age20Rate"),
     ("age30_rate", "age30Rate"),
@@ -425,14 +441,19 @@ _RATE_FIELDS = (
 )
 
 
+def stats_payloads(feed: DataFrame) -> DataFrame:
+    """Usable statistics responses: run_id, key and the data object `d`."""
+    return _usable_objects(feed, L.stats_payload)
+
+
 def read_booking_stats(feed: DataFrame) -> DataFrame:
     """Five age shares and two gender shares per run and product, with the
     whole payload as JSON text."""
     d = F.col("d")
     age_gender = V.field(d, "ageGender")
-    return _usable_objects(feed, L.stats_payload).select(
+    return stats_payloads(feed).select(
         "run_id",
         F.col("key").alias("exhibition_id"),
-        *[C.lenient_float(V.field(age_gender, src)).alias(dst) for dst, src in _RATE_FIELDS],
+        *[C.lenient_float(V.field(age_gender, src)).alias(dst) for dst, src in RATE_FIELDS],
         F.to_json(d).alias("stats_raw"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions import variants as V
-from curato.schemas import FEED_SCHEMA, FEEDS, MANIFEST_SCHEMA
+from curato.schemas import FEED_SCHEMA, FEEDS, MANIFEST_SCHEMA, PRICE_POLL
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One landed feed, with its explicit schema."""
-    if feed not in FEEDS:
+    if feed not in (*FEEDS, PRICE_POLL):
         raise ValueError(f"unknown feed {feed!r}")
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, feed))
 
