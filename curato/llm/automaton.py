@@ -100,9 +100,10 @@ class Automaton:
             {c: (to, math.log(n / passed)) for c, (to, n) in moves.items()}
             for moves, passed in zip(self.moves, self.passed)
         ]
+        self.end_logs = [math.log(max(UNSEEN, ended / max(1, passed))) for ended, passed in zip(self.ended, self.passed)]
 
     def score(self, text: str) -> float:
-        """Mean log likelihood of the characters of `text`."""
+        """Log likelihood of `text`, its end included."""
         state, total = 0, 0.0
         for char in text:
             to = self.logs[state].get(char)
@@ -111,4 +112,4 @@ class Automaton:
             else:
                 state = to[0]
                 total += to[1]
-        return total / max(1, len(text))
+        return total + self.end_logs[state]

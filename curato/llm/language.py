@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-#: The model is fitted on about this many labelled documents at most.
-TRAIN_DOCS = 10_000
+from curato.llm.sampling import HASHES, hash_limit
+
+#: The model is fitted on about this many labelled documents of each language at most.
+TRAIN_DOCS = 3_000
 #: Words that the model keeps for each language, the most frequent first.
 WORDS = 30_000
 LONGEST = 5
@@ -114,19 +116,20 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
 
 
 def learn(labelled: DataFrame, most: int = TRAIN_DOCS) -> Model:
-    """Fits a model on `labelled` (text, lang), on a sample by hash where it has over `most` rows.
+    """Fits a model on `labelled` (text, lang), on a sample by hash of each language with over `most` rows.
 
     Rows without a text or a language teach nothing.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, most / max(1, labelled.where("lang is not null").count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    documents = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    limits = [(lang, hash_limit(most, count)) for lang, count in documents.items()]
+    limits = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, most bigint"))
+    chosen = known.join(limits, "lang").where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < F.col("most"))
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
     ranked = words.groupBy("lang", "word").count().groupBy("lang").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, WORDS).alias("top")
     )
     rows = ranked.select("lang", F.explode("top").alias("top")).select("lang", "top.word", "top.count").collect()
-    documents = {r["lang"]: r["count"] for r in chosen.groupBy("lang").count().collect()}
     return build_model(((r["lang"], r["word"], r["count"]) for r in rows), documents)
 
 

@@ -29,6 +29,12 @@ SPACE = 32
 UNKNOWN_PENALTY = 10.0
 #: Bytes of text that are segmented together.
 CHUNK_BYTES = 4_000_000
+#: Longer words are segmented one by one.
+LONG_WORD = 2_000
+
+
+# A ligature, a full-width letter, and spaces in a row and at the end, which common normalisers change.
+UNCHANGED = "ﬁ  Ａ\t x "
 
 
 class Trie(NamedTuple):
@@ -98,6 +104,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
+    if model.normalize(UNCHANGED) != (" " + UNCHANGED).replace(" ", MARKER):
+        raise ValueError(f"{path} changes texts before it encodes them, so they can't be restored")
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     scores = dict(zip(plain, log_scores([model.get_score(i) for i in plain])))
@@ -128,17 +136,71 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def segment_long_word(word: np.ndarray, vocabulary: Vocabulary) -> tuple[list[int], list[int], list[int]]:
+    """Start, size and piece of a word's segments, -1 for a character without a piece.
+
+    Finds the pieces of many positions at once, and then takes them one by one.
+    """
+    trie, scores = vocabulary.trie, vocabulary.scores
+    unknown = scores.min() - UNKNOWN_PENALTY
+    best, piece_to, size_to = [-math.inf] * (len(word) + 1), [-1] * (len(word) + 1), [0] * (len(word) + 1)
+    best[0] = 0.0
+    for block in range(0, len(word), LONG_WORD):
+        lead = word[block : block + LONG_WORD]
+        opens = np.flatnonzero((lead & 0xC0) != 0x80)
+        lead, opens = lead[opens], opens + block
+        width = 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+        has_char = np.zeros(opens.size, bool)
+        live, state, depth, found = np.arange(opens.size), np.zeros(opens.size, np.int64), 0, []
+        while live.size:
+            to = trie.base[state] + word[opens[live] + depth].astype(np.int64) + 1
+            depth += 1
+            known = trie.check[to] == state
+            live, state = live[known], to[known]
+            hit = trie.piece[state] >= 0
+            has_char[live[hit & (width[live] == depth)]] = True
+            found.append((opens[live[hit]], np.full(hit.sum(), depth), trie.piece[state[hit]], scores[trie.piece[state[hit]]]))
+            more = opens[live] + depth < len(word)
+            live, state = live[more], state[more]
+        rare = ~has_char
+        found.append((opens[rare], width[rare], np.full(rare.sum(), -1), np.full(rare.sum(), unknown)))
+        starts, sizes, pieces, values = map(np.concatenate, zip(*found))
+        order = np.argsort(starts, kind="stable")
+        for start, size, piece, value in zip(*(column[order].tolist() for column in (starts, sizes, pieces, values))):
+            value += best[start]
+            if value > best[start + size]:
+                best[start + size], piece_to[start + size], size_to[start + size] = value, piece, size
+    segments, end = [], len(word)
+    while end:
+        segments.append((end - size_to[end], size_to[end], piece_to[end]))
+        end -= size_to[end]
+    return tuple(map(list, zip(*segments)))
+
+
 def segment_words(data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of words that lie one after the other in `data`, and the place where each word's ids begin."""
     trie, scores = vocabulary.trie, vocabulary.scores
     unknown = scores.min() - UNKNOWN_PENALTY
+    taken = np.full(data.size, -1, np.int32)
+
+    def take(at: np.ndarray, size: np.ndarray, piece: np.ndarray) -> None:
+        """Notes pieces at their first bytes, and byte pieces at every byte of other characters."""
+        taken[at] = piece
+        for i in range(4):
+            rare = at[(piece < 0) & (size > i)] + i
+            taken[rare] = vocabulary.byte_pieces[data[rare]]
+
     starts = np.concatenate([[0], ends[:-1]])
-    order = np.argsort(starts - ends, kind="stable")
+    is_long = ends - starts > LONG_WORD
+    for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+        at, size, piece = map(np.array, segment_long_word(data[start:end], vocabulary))
+        take(start + at, size, piece)
+    order = np.argsort(starts - ends, kind="stable")[is_long.sum() :]
     starts, ends = starts[order], ends[order]
     lengths = ends - starts
     # Every word has one node more than bytes, so that its end is not the next one's start.
     nodes = starts + order
-    best = np.full(data.size + len(order), -np.inf)
+    best = np.full(data.size + len(is_long), -np.inf)
     best[nodes] = 0.0
     piece_to = np.full(best.size, -1, np.int32)
     size_to = np.zeros(best.size, np.int32)
@@ -174,15 +236,11 @@ def segment_words(data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) ->
         rare = np.flatnonzero(~has_char)
         reach(node[rare] + width[rare], best[node[rare]] + unknown, -1, width[rare])
 
-    taken = np.full(data.size, -1, np.int32)
     left, at, shift = nodes + lengths, ends, nodes - starts
     while left.size:
         size, piece = size_to[left], piece_to[left]
         left, at = left - size, at - size
-        taken[at] = piece
-        for i in range(4):
-            rare = at[(piece < 0) & (size > i)] + i
-            taken[rare] = vocabulary.byte_pieces[data[rare]]
+        take(at, size, piece)
         more = left - shift > starts
         left, at, shift, starts = left[more], at[more], shift[more], starts[more]
     return taken[taken >= 0], np.concatenate([[0], np.cumsum(taken >= 0)])

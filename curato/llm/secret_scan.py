@@ -1,15 +1,18 @@
 """Secrets in text: known patterns, and strings in the format of known credentials.
 
 Three patterns find assignments, access keys and long hexadecimal strings.  Examples of
-what they find in the whole corpus are labelled with their kind and teach one probabilistic
-automaton per kind what such credentials look like.  Every other long token is then
+what they find in the whole corpus are labelled with their kind and teach probabilistic
+automata, one per kind and alphabet, what such credentials look like.  Every other long token is then
 scored by all automata against one learned from ordinary tokens, and counts as a secret
 where a credential format explains it better by a margin halfway between the two groups.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 from statistics import median
 from typing import NamedTuple
 
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from curato.llm.automaton import Automaton
+from curato.llm.automaton import UNSEEN, Automaton
+from curato.llm.sampling import sampled
 
 #: Ordinary tokens are taken from about this many documents at most, credentials from all.
 TRAIN_DOCS = 20_000
 #: Examples that one automaton learns from.
 EXAMPLES = 400
+#: Longer strings, such as whole files in base64, teach nothing about formats.
+LONGEST_EXAMPLE = 200
 #: Parts in which the examples of a kind are gathered first.
 PARTS = 256
 
@@ -41,6 +47,31 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 TOKEN = re.compile(rb"[A-Za-z0-9+/_.=-]{16,}")
 
 
+# What a string consists of, the narrowest first.
+ALPHABETS = [re.compile(rf"[{letters}+/_.=-]*") for letters in ("0-9", "0-9a-f", "a-z", "A-Z", "0-9a-z", "0-9A-Z")]
+
+
+def alphabet(token: str) -> int:
+    return next((i for i, known in enumerate(ALPHABETS) if known.fullmatch(token)), len(ALPHABETS))
+
+
+class Format:
+    """What strings of one kind look like: an automaton for each alphabet that they are written in.
+
+    Keys and numbers share most characters, so one automaton for all would take either for the other."""
+
+    def __init__(self, examples: Sequence[str]):
+        groups = defaultdict(list)
+        for token in examples:
+            groups[alphabet(token)].append(token)
+        self.known = {i: (math.log(len(own) / len(examples)), Automaton(own)) for i, own in groups.items()}
+
+    def score(self, token: str, unknown: float) -> float:
+        """Log likelihood of a token; `unknown` for an alphabet without examples."""
+        share, automaton = self.known.get(alphabet(token), (unknown, None))
+        return share + automaton.score(token) if automaton else unknown
+
+
 class Span(NamedTuple):
     """Where a secret lies, in bytes, and where its credential starts."""
 
@@ -51,13 +82,14 @@ class Span(NamedTuple):
 
 
 class Formats(NamedTuple):
-    credentials: list[Automaton]
-    ordinary: Automaton | None
+    credentials: list[Format]
+    ordinary: Format | None
     margin: float
 
     def score(self, token: str) -> float:
         """How much better the likeliest credential format explains a token than ordinary text does."""
-        return max(a.score(token) for a in self.credentials) - self.ordinary.score(token)
+        likeliest = max(known.score(token, -math.inf) for known in self.credentials)
+        return likeliest - self.ordinary.score(token, math.log(UNSEEN) * (len(token) + 1))
 
     def is_secret(self, token: str) -> bool:
         return bool(self.credentials) and self.score(token) > self.margin
@@ -121,17 +153,17 @@ EXAMPLE = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("v
 
 
 @F.arrow_udf(T.ArrayType(EXAMPLE))
-def _examples(texts: pa.Array, sampled: pa.Array) -> pa.Array:
+def _examples(texts: pa.Array, chosen: pa.Array) -> pa.Array:
     """The credentials of every text, and the ordinary tokens of the sampled ones."""
     rows = []
-    for text, with_ordinary in zip(texts.cast(pa.binary()).to_pylist(), sampled.to_pylist()):
+    for text, with_ordinary in zip(texts.cast(pa.binary()).to_pylist(), chosen.to_pylist()):
         text = text or b""
         tokens = long_tokens(text)
         spans = base_spans(text, tokens)
         known = [(s.kind, text[s.value : s.end].decode("ascii")) for s in spans]
         others = other_tokens(tokens, spans) if with_ordinary else []
         ordinary = [(len(KINDS), text[a:b].decode("ascii")) for a, b in others]
-        rows.append([{"kind": k, "value": v} for k, v in known + ordinary])
+        rows.append([{"kind": k, "value": v} for k, v in known + ordinary if len(v) <= LONGEST_EXAMPLE])
     return pa.array(rows, to_arrow_type(T.ArrayType(EXAMPLE)))
 
 
@@ -143,9 +175,8 @@ def learn_formats(docs: DataFrame, most: int = TRAIN_DOCS) -> Formats:
     the median scores of credentials and ordinary tokens, and a format must at least explain a secret
     better than ordinary text does.  Medians hold even if some ordinary tokens are secrets themselves.
     """
-    share = min(1.0, most / max(1, docs.count()))
-    sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    found = docs.select(F.explode(_examples(docs["text"], sampled)).alias("e")).select("e.*").distinct()
+    chosen = sampled(F.col("text"), most, docs.count())
+    found = docs.select(F.explode(_examples(docs["text"], chosen)).alias("e")).select("e.*").distinct()
     order = F.struct(F.xxhash64("value").alias("by"), "value")
     # The first examples are spread evenly over the parts, so twice an even share from each part holds them all.
     parts = found.groupBy("kind", F.pmod(F.hash("value"), F.lit(PARTS)).alias("part")).agg(
@@ -158,8 +189,8 @@ def learn_formats(docs: DataFrame, most: int = TRAIN_DOCS) -> Formats:
     plain = examples.pop(len(KINDS), [])
     if not examples:
         return Formats([], None, 0.0)
-    ordinary = Automaton(plain[:EXAMPLES] or [""])
-    credentials = [Automaton(values[:EXAMPLES]) for _, values in sorted(examples.items())]
+    ordinary = Format(plain[:EXAMPLES])
+    credentials = [Format(values[:EXAMPLES]) for _, values in sorted(examples.items())]
     formats = Formats(credentials, ordinary, 0.0)
     typical = [median(map(formats.score, x)) for x in (sum(examples.values(), []), plain) if x]
     return formats._replace(margin=max(0.0, sum(typical) / 2) if plain else typical[0] / 2)

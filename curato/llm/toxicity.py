@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.llm.language import remainder
+from curato.llm.sampling import sampled
 
 #: The model is fitted on about this many labelled documents at most.
 TRAIN_DOCS = 10_000
@@ -147,8 +148,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     """
     fold = remainder("doc_id", folds)
     marks = labels.where((fold != held_out) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, TRAIN_DOCS / max(1, marks.count()))
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = marks.where(sampled(F.col("doc_id"), TRAIN_DOCS, marks.count()))
     model = learn(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     base = docs.select("doc_id", F.coalesce(fold == held_out, F.lit(False)).alias("held_out"), "text")
     if model.weights is None:

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 from curato.llm import secret_scan
 from curato.llm.automaton import Automaton
@@ -83,3 +84,26 @@ def test_automaton_learns_a_prefix_and_a_loop():
     assert len(learned.passed) < 10
     assert learned.score("id-0110100110010110") > learned.score("0110-id0110100110") + 1
     assert learned.score("id-0110") > learned.score("zz-zzzz") + 3
+
+
+def test_numbers_are_no_keys_and_formats_keep_their_alphabet(spark):
+    rng = random.Random(2)
+    texts = []
+    for _ in range(600):
+        key, card = "".join(rng.choices("0123456789abcdef", k=40)), "".join(rng.choices(string.digits, k=16))
+        texts.append(f"token={key} paid by {card} for an-ordinary-long-word")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    formats = secret_scan.learn_formats(df)
+    found = [formats.is_secret("".join(rng.choices(letters, k=20))) for letters in ("0123456789abcdef",) * 50 + (string.digits,) * 50]
+    assert sum(found[:50]) >= 48 and not any(found[50:])
+    assert not formats.is_secret("another-ordinary-word")
+
+
+def test_very_long_credentials_are_found_but_teach_nothing(spark):
+    rng = random.Random(3)
+    texts = ["token=" + "".join(rng.choices(string.ascii_letters + "+/", k=20_000)) for _ in range(400)] + ["secret=abcdef123456"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    started = time.perf_counter()
+    formats = secret_scan.learn_formats(df)
+    assert time.perf_counter() - started < 30
+    assert secret_scan.find_secrets(texts[0].encode(), formats)[0][0].end == 20_006
