@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curato.llm.storage import stored
@@ -30,6 +30,8 @@ LEAST_DOCUMENTS = 3
 FIRST_BYTES = 8
 UNIT = 1_000_000_000
 TOP_TERMS = 200
+#: Text that becomes one block.
+BLOCK_BYTES = 16_000_000
 #: Cells of a term by source table worked on at once.
 CELLS = 1_000_000
 
@@ -49,19 +51,30 @@ def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Different terms of the texts, and for every occurrence the text and the term that it is."""
-    spaced = pa.array([text.translate(LETTERS) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-    lists = pc.ascii_split_whitespace(spaced.view(pa.string()))
-    found, docs = lists.flatten(), pc.list_parent_indices(lists)
-    filled = pc.greater(pc.binary_length(found), 0)
-    coded = found.filter(filled).dictionary_encode()
-    return coded.dictionary.view(pa.binary()), docs.filter(filled).to_numpy(), coded.indices.to_numpy()
+    _, offsets, data = texts.buffers()
+    spaced = (data.to_pybytes() if data else b"").translate(LETTERS)
+    lists = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(spaced), offset=texts.offset))
+    coded = lists.flatten().dictionary_encode()
+    docs, codes = pc.list_parent_indices(lists).to_numpy().astype(np.int32), coded.indices.to_numpy()
+    # Separators at the ends of a text leave an empty string.
+    if (blank := pc.index(coded.dictionary, "").as_py()) >= 0:
+        docs, codes = docs[codes != blank], codes[codes != blank]
+        codes = codes - (codes > blank)
+    return coded.dictionary.filter(pc.not_equal(coded.dictionary, "")).view(pa.binary()), docs, codes
+
+
+def in_parts(rows: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """`rows` in slices with about `most` bytes of text."""
+    part = np.cumsum(pc.binary_length(rows.column("text")).to_numpy()) // most
+    starts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(rows)]
+    return (rows.slice(start, end - start) for start, end in zip(starts, starts[1:]))
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language: the terms, the pairs of a document and a term, and occurrences by source and term."""
     for batch in batches:
-        for lang in pc.unique(batch.column("lang")):
-            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+        langs = batch.column("lang")
+        for lang, rows in ((own, part) for own in pc.unique(langs) for part in in_parts(batch.filter(pc.equal(langs, own)), BLOCK_BYTES)):
             terms, docs, codes = tokenise(rows.column("text"))
             size = max(1, len(terms))
             pairs, _ = counted(docs.astype(np.int64) * size + codes)
@@ -178,13 +191,10 @@ def frequent_terms(blocks: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame
         last, length = length, 2 * length
 
 
-def share(count: Column, size: Column, terms: Column) -> Column:
-    """Smoothed share of a term, in parts of `UNIT`, rounded down, and one more."""
-    return F.lit(1) + F.call_function("div", F.lit(UNIT) * (count + 1).cast("decimal(25,0)"), (size + terms).cast("decimal(25,0)"))
-
-
 def shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The same for arrays, by long division in steps that fit into whole numbers; `sizes` include the terms."""
+    """Smoothed shares in parts of `UNIT`, rounded down, and one more; `sizes` include the number of kept terms.
+
+    A long division, in steps that fit into whole numbers."""
     rest, value = counts + 1, 0
     for _ in range(3):
         rest = rest * 1_000
@@ -192,9 +202,29 @@ def shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return value + 1
 
 
-def excess(p: Column, q: Column) -> Column:
+def excess(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Squared difference of two shares over the second one, rounded down."""
-    return F.call_function("div", (p - q) * (p - q), q)
+    return (p - q) * (p - q) // q
+
+
+def _top_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms that a source uses more than its language as a whole, the first `TOP_TERMS` of each source in a batch."""
+    for batch in batches:
+        for lang in pc.unique(batch.column("lang")):
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            row, terms = pc.list_parent_indices(rows.column("places")).to_numpy(), rows.column("terms")[0].as_py()
+            places = rows.column("places").flatten().to_numpy()
+            sizes = rows.column("sizes")[0].values.to_numpy()
+            p = shares(rows.column("counts").flatten().to_numpy(), sizes[places] + terms)
+            q = shares(rows.column("n").to_numpy(), rows.column("size").to_numpy() + terms)[row]
+            above = np.flatnonzero(p > q)
+            row, places, value = row[above], places[above], excess(p[above], q[above])
+            by_term = np.argsort(np.argsort(np.array(rows.column("term").to_pylist(), object), kind="stable"), kind="stable")
+            order = np.lexsort((by_term[row], -value, places))
+            row, places, value = row[order], places[order], value[order]
+            first = np.arange(len(places)) - np.searchsorted(places, places) < TOP_TERMS
+            columns = (pa.repeat(lang, int(first.sum())), pa.array(places[first]), rows.column("term").take(pa.array(row[first])), pa.array(value[first]))
+            yield pa.RecordBatch.from_arrays(list(columns), ["lang", "place", "term", "value"])
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +246,7 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts = part.column("counts").flatten().to_numpy()
                 table[pc.list_parent_indices(part.column("places")).to_numpy(), places] = shares(counts, sizes[places])
                 for place in range(len(sizes)):
-                    apart = table[:, place, None] - table
-                    total[place] += (apart * apart // table).sum(axis=0)
+                    total[place] += excess(table[:, place, None], table).sum(axis=0)
     for lang, total in sums.items():
         a, b = np.indices(total.shape)
         yield pa.RecordBatch.from_arrays(
@@ -273,11 +302,9 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     pairs = places.join(others, "lang").where("place <> other").join(sums, ["lang", "place", "other"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", zero).alias("value")
     )
-    own = profiles.select("lang", "term", share(F.col("n"), F.col("size"), F.col("terms")).alias("q"), "sizes", "terms", each)
-    own = own.select("lang", "term", "q", F.col("o.places").alias("place"), share(F.col("o.counts"), F.col("sizes")[F.col("o.places").cast("int")], F.col("terms")).alias("p"))
-    ranked = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    terms = own.where("p > q").join(places, ["lang", "place"]).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), excess(F.col("p"), F.col("q")).alias("value")
+    terms = profiles.mapInArrow(_top_terms, "lang string, place bigint, term binary, value bigint").join(places, ["lang", "place"]).select(
+        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value"
     )
+    ranked = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
     pairs, terms = (df.withColumn("rank", F.row_number().over(ranked)) for df in (pairs, terms))
     return pairs.union(terms.where(F.col("rank") <= TOP_TERMS))
