@@ -31,7 +31,7 @@ FIRST_BYTES = 8
 UNIT = 1_000_000_000
 TOP_TERMS = 200
 #: Text that becomes one block.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 #: Cells of a term by source table worked on at once.
 CELLS = 1_000_000
 
@@ -80,10 +80,12 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs, _ = counted(docs.astype(np.int64) * size + codes)
             sources = rows.column("source").dictionary_encode()
             groups, counts = counted(codes.astype(np.int64) * len(rows) + sources.indices.to_numpy()[docs])
-            by_source = np.stack([groups // len(rows), groups % len(rows), counts])
+            by_source = np.stack([groups // len(rows), groups % len(rows), counts]).astype(np.int32)
             numbers = ((pairs // size).astype(np.int32), (pairs % size).astype(np.int32))
             columns = (lang.as_py(), b" ".join(terms.to_pylist()), *(n.tobytes() for n in numbers), sources.dictionary.to_pylist(), by_source.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array([column]) for column in columns], _BLOCK)
+        # Workers live on, and the next stages need the memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _terms(joined: pa.BinaryScalar) -> pa.Array:
@@ -131,7 +133,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             terms, names = _terms(batch.column("terms")[i]), batch.column("names")[i].values
-            codes, sources, counts = np.frombuffer(batch.column("by_source")[i].as_py(), np.int64).reshape(3, -1)
+            codes, sources, counts = np.frombuffer(batch.column("by_source")[i].as_py(), np.int32).reshape(3, -1)
             places = pc.index_in(batch.column("sources")[i].values, names).to_numpy(zero_copy_only=False)
             own = pack(codes, len(terms), places[sources], counts)
             yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("lang")[i], len(terms)), terms, own], ["lang", "term", "own"])
