@@ -16,9 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curato.llm.sampling import sampled
 from curato.llm.storage import stored
 
 NEIGHBOURS = 10
@@ -43,6 +45,7 @@ def matrix(column: pa.ListArray) -> np.ndarray:
 
 def neighbour_graph(units: np.ndarray, links: int = NEIGHBOURS) -> np.ndarray:
     """Positions of each vector's nearest others."""
+    units = units.astype(np.float32)
     found, squares = [], (units**2).sum(axis=1)
     for start in range(0, len(units), ROWS):
         rows = units[start : start + ROWS]
@@ -120,19 +123,30 @@ def learn_parts(vectors: np.ndarray, parts: int) -> tuple[np.ndarray, int]:
     return weights, int(np.argmax(reached >= RECALL)) + 1
 
 
+def _learner(counts: dict[int, int]) -> Callable:
+    """Classifiers for the sampled vectors of each length; `counts` has the vectors of each length in all."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [batch for batch in batches if len(batch)]
+        for size, total in counts.items() if sample else ():
+            own = pa.Table.from_batches(sample).filter(pc.field("size") == size).combine_chunks()
+            parts = min(MOST_PARTS, 1 << max(0, (total // PART_VECTORS).bit_length() - 1))
+            if parts > 1 and len(own) > 10 * parts:
+                weights, visits = learn_parts(matrix(own["embedding"].combine_chunks()), parts)
+                columns = ([size], [parts], [visits], [weights.ravel()])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["size", "parts", "visits", "weights"])
+
+    return learn
+
+
 def learn_index(rows: DataFrame) -> dict[int, tuple[np.ndarray, int]]:
-    """Classifier and visits for each vector length; lengths with few vectors have a single part and no entry."""
-    total = rows.count()
-    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < int(min(1, SAMPLE / max(1, total)) * (1 << 40)))
-    table = drawn.select("size", "embedding").toArrow().combine_chunks()
-    sizes, index = table["size"].to_numpy(), {}
-    for size in np.unique(sizes).tolist():
-        own = sizes == size
-        expected = int(total * own.mean())
-        parts = min(MOST_PARTS, 1 << max(0, (expected // PART_VECTORS).bit_length() - 1))
-        if parts > 1 and own.sum() > 10 * parts:
-            index[size] = learn_parts(matrix(table.filter(pa.array(own))["embedding"].combine_chunks()), parts)
-    return index
+    """Classifier and visits for each vector length; lengths with few vectors have a single part and no entry.
+
+    One task learns from the sample, which is bounded, and the driver only gets the weights."""
+    counts = {r["size"]: r["count"] for r in rows.groupBy("size").count().collect()}
+    drawn = rows.where(sampled(F.col("vec_id"), SAMPLE, sum(counts.values()))).select("size", "embedding")
+    learned = drawn.repartition(1).mapInArrow(_learner(counts), "size bigint, parts bigint, visits bigint, weights array<double>")
+    return {r["size"]: (np.array(r["weights"]).reshape(-1, r["parts"]), r["visits"]) for r in learned.collect()}
 
 
 def _placer(index: dict[int, tuple[np.ndarray, int]], visiting: bool) -> Callable:
