@@ -36,6 +36,7 @@ from curato.plans.batch import enriched_listing, price_lists, reconstructed_pric
 from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
 from curato.plans.publish import publish_models
 from curato.plans.replay import judge_runs, replay_runs, run_effects
+from curato.plans.tested import model_checks, publish_tested
 from curato.schemas import FEEDS, PRICE_KEY, PRICE_POLL, WAREHOUSE
 from curato.session import new_workspace
 from curato.sources import feeds as P
@@ -185,6 +186,16 @@ def refresh_models_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return publish_models(spark, _tables(spark, root), day, out)
 
 
+def model_checks_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The tests declared for the models, each with its failing rows or ids."""
+    return model_checks(_models(spark, root, as_of))
+
+
+def publish_tested_models_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Rebuild and test all models, and publish those that pass as tables."""
+    return publish_tested(spark, _tables(spark, root), _as_of(spark, root, as_of), new_workspace(spark, "tested-models"))
+
+
 # ---------------------------------------------------------------- column jobs over stored rows
 
 
