@@ -17,7 +17,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and the verdict for every document."""
     docs = _table(spark, root, "documents")
-    return docs.select("doc_id", quality.quality_measures(docs["text"]).alias("m")).select("doc_id", "m.*")
+    verdict = [*(f"m.{name}" for name in quality.COUNTS), "m.base_failed", "m.kept", "m.ratio", "m.bad_chunks"]
+    return docs.select("doc_id", quality.quality_measures(docs["text"]).alias("m")).select("doc_id", *verdict)
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:
