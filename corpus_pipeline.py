@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curato.llm import mixing, pieces, quality, secret_scan, simhash
-from curato.llm.storage import stored
+from curato.llm.storage import Rounds
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents under `sf_dir`."""
+    """Applies all stages to the documents under `sf_dir`; of the tables between them only the last is kept."""
+    rounds = Rounds(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        docs = rounds.write(stage(spark, docs, sf_dir))
     return docs
