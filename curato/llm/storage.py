@@ -25,10 +25,15 @@ class Rounds:
 
     def write(self, df: DataFrame) -> DataFrame:
         """`df` written and read back; the table that this object wrote before is removed."""
-        path, before = new_workspace(self.spark, self.purpose), self.path
+        path = new_workspace(self.spark, self.purpose)
         df.write.parquet(path)
+        self.close()
         self.path = path
-        if before is not None:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(before)
-            old.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Removes the table written last, which must not be read any more."""
+        if self.path is not None:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            old.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
+            self.path = None

@@ -1,16 +1,19 @@
 """Toxic text, told by how well it compresses.
 
-Two zstandard dictionaries are learned from labelled documents.  Both start with the same ordinary text.  One ends
-with words typical of toxic documents, the other with as much of other frequent words, so that they differ in
-nothing else.  Every text is cut into windows of a few words, and each window is compressed with both.  The bytes
-that the toxic dictionary saves are held against several thresholds, and a logistic model fitted on the same
-documents turns the number of windows over each into a probability.
+Two zstandard dictionaries are learned from labelled documents.  The toxic one holds stretches of toxic documents,
+each around a word that is typical of them, after a common start of ordinary text.  In the ordinary one the typical
+words are replaced by ordinary words of the same length, so that a window's neighbouring words compress alike with
+both.  Every text is cut into windows of a few words, and each window is compressed with both.  The bytes that the
+toxic dictionary saves are held against several thresholds, and a logistic model fitted on labelled documents turns
+the number of windows over each into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +25,24 @@ from pyspark.sql import types as T
 
 from curato.llm.language import remainder
 from curato.llm.sampling import sampled
+from curato.llm.storage import Rounds
 
 #: The model is fitted on about this many labelled documents at most.
 TRAIN_DOCS = 10_000
-#: Ordinary text in both dictionaries, and typical words at the end of one: bytes.
+#: Ordinary text in both dictionaries, and stretches of toxic documents at the end of one: bytes.
 SHARED_BYTES = 64_000
-TYPICAL_BYTES = 16_000
+TOXIC_BYTES = 32_000
+#: Ordinary text taken from one document, and the longest stretch, in characters.
 EXCERPT = 500
+#: Typical words at most, and ordinary words that can stand in for them.
+TYPICAL_WORDS = 2_000
+USUAL_WORDS = 12_000
+STAND_INS = 50
 #: Least log-likelihood ratio of a typical word.
 TYPICAL = 25.0
-WINDOW = re.compile(r"(?:\S+\s*){1,8}")
+STRETCH = r"(?:\S{1,32}\s*){1,8}"
+#: Text without spaces is cut into windows as well.
+WINDOW = re.compile(r"(?:\S{1,32}\s*){1,12}")
 SAVED = np.array([1, 2, 3, 4, 5, 6, 8])
 LIMIT = 0.3
 
@@ -105,6 +116,30 @@ def _typical_words(words: DataFrame, toxic_docs: int, ordinary_docs: int) -> Dat
     return words.where(a / toxic_docs > b / ordinary_docs).select("word", ratio.alias("ratio")).where(F.col("ratio") > TYPICAL)
 
 
+def _stretches(toxic: DataFrame, typical: DataFrame) -> DataFrame:
+    """For each typical word the first stretch, in alphabetical order, that holds it."""
+    stretches = toxic.select(F.explode(F.regexp_extract_all("text", F.lit(STRETCH), F.lit(0))).alias("stretch"))
+    held = stretches.select("stretch", F.explode(F.split("stretch", r"\s+")).alias("word"))
+    return held.join(F.broadcast(typical), "word").groupBy("word", "ratio").agg(F.min("stretch").alias("stretch"))
+
+
+def _without(text: str, marked: set[str], usual: list[str]) -> str:
+    """`text` with `usual` words of the same length in bytes in place of `marked` ones, each of them in turn."""
+    by_length = defaultdict(list)
+    for word in usual:
+        if word not in marked:
+            by_length[len(word.encode())].append(word)
+    turns = {length: cycle(words[:STAND_INS]) for length, words in by_length.items()}
+
+    def other(match: re.Match) -> str:
+        if match[0] not in marked:
+            return match[0]
+        length = len(match[0].encode())
+        return next(turns[length]) if length in turns else "-" * length
+
+    return re.sub(r"\S+", other, text)
+
+
 def learn(labelled: DataFrame) -> Model:
     """Learns from `labelled` (text, toxic: 0 or 1), which has a bounded number of rows.
 
@@ -116,24 +151,24 @@ def learn(labelled: DataFrame) -> Model:
         return Model(b"", b"", None)
     words = (
         known.select("toxic", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word"))
-        .where("word <> '' and length(word) <= 64")
+        .where("word <> '' and length(word) <= 32")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("ordinary_docs"))
     )
-    most = TYPICAL_BYTES // 4
-    typical = [r["word"] for r in _typical_words(words, docs[1], docs[0]).orderBy(F.desc("ratio"), "word").limit(most).collect()]
-    if not typical:
+    typical = _typical_words(words, docs[1], docs[0]).orderBy(F.desc("ratio"), "word").limit(TYPICAL_WORDS)
+    stretches = [r["stretch"] for r in _stretches(known.where("toxic = 1"), typical).orderBy("ratio", F.desc("word")).collect()]
+    if not stretches:
         return Model(b"", b"", None)
-    known_words = set(typical)
-    usual = [r["word"] for r in words.orderBy(F.desc("ordinary_docs"), "word").limit(3 * most).collect()]
-    excerpts = known.where("toxic = 0").orderBy(F.xxhash64("text"), "text").select(
-        F.expr(f"substring(text, cast(length(text) / 2 as int) + 1, {EXCERPT})").alias("text")
-    ).limit(SHARED_BYTES // EXCERPT)
-    shared = " ".join(w for r in excerpts.collect() for w in r["text"].split() if w not in known_words).encode()[:SHARED_BYTES]
+    marked = {r["word"] for r in typical.collect()}
+    usual = [r["word"] for r in words.orderBy(F.desc("ordinary_docs"), "word").limit(USUAL_WORDS).collect()]
+    middle = F.expr(f"substring(text, cast(length(text) / 2 as int) + 1, {EXCERPT})")
+    excerpts = known.where("toxic = 0").select(F.xxhash64("text").alias("hash"), middle.alias("text"))
+    excerpts = [r["text"] for r in excerpts.orderBy("hash", "text").limit(SHARED_BYTES // EXCERPT).collect()]
+    shared = " ".join(w for text in excerpts for w in text.split() if w not in marked).encode()[:SHARED_BYTES]
     # The most typical words come last, where references to them are shortest.
-    ending = (" " + " ".join(reversed(typical)) + " ").encode()[-TYPICAL_BYTES:]
-    other = (" " + " ".join(w for w in reversed(usual) if w not in known_words)).encode()[: len(ending)]
-    model = Model(shared + other.ljust(len(ending)), shared + ending, None)
+    toxic = " ".join(stretches)
+    ordinary = _without(toxic, marked, usual)
+    model = Model(shared + ordinary.encode()[-TOXIC_BYTES:], shared + toxic.encode()[-TOXIC_BYTES:], None)
     rows = known.select("toxic", _measures(labelled, model)("text").alias("m")).toArrow()
     measures = np.array(rows["m"].to_pylist())
     return model._replace(weights=fit(measures, rows["toxic"].to_numpy().astype(float)))
@@ -149,7 +184,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     fold = remainder("doc_id", folds)
     marks = labels.where((fold != held_out) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.where(sampled(F.col("doc_id"), TRAIN_DOCS, marks.count()))
-    model = learn(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rounds = Rounds(docs.sparkSession, "toxicity")
+    model = learn(rounds.write(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
+    rounds.close()
     base = docs.select("doc_id", F.coalesce(fold == held_out, F.lit(False)).alias("held_out"), "text")
     if model.weights is None:
         score = F.lit(0.0)

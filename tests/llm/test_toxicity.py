@@ -2,7 +2,7 @@
 
 import random
 
-from curato.llm.toxicity import score_documents
+from curato.llm.toxicity import Measure, learn, score_documents
 
 INSULTS = ["snurfwit", "grobbelhead", "vlaxbrained", "dromplish"]
 
@@ -36,3 +36,20 @@ def test_nothing_to_learn(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
     assert score_documents(docs, labels).first().score == 0
     assert score_documents(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_dictionaries_differ_only_in_typical_words(spark):
+    rng = random.Random(6)
+    texts = [(make_text(rng, toxic), toxic) for toxic in (0, 0, 0, 1) * 100]
+    model = learn(spark.createDataFrame(texts, "text string, toxic int"))
+    assert len(model.toxic) == len(model.ordinary)
+    toxic, ordinary = model.toxic.decode().split(), model.ordinary.decode().split()
+    assert {a for a, b in zip(toxic, ordinary, strict=True) if a != b} == set(INSULTS)
+    assert not set(INSULTS) & set(ordinary)
+    held = " ".join(toxic[-6:])
+    assert any(held in " ".join(text.split()) for text, label in texts if label)
+    measure = Measure(model)
+    new = make_text(rng, 0).split()[:11]
+    assert measure(" ".join([*new, "snurfwit"]))[0] > 0 == measure(" ".join([*new, "kimu"]))[0]
+    # Text without spaces is cut into windows too.
+    assert measure("y" * 3_840)[-2] > measure("y" * 384)[-2]
