@@ -5,9 +5,9 @@ read without the rest of its file.  A page whose payload equals an earlier page'
 record that names it.
 
 The index sorts captures by a key that starts with the reversed host (`org,example,www)/path`), so
-that the pages of a site lie together.  It is cut into compressed blocks, and each index file has a
-sparse directory with the first key of every block.  A search looks for the index file, then in its
-directory, then in one block, and reads only the records found.
+that the pages of a site lie together and a search can be for a page, a path, a host or a whole domain.  It is
+cut into compressed blocks, and each index file has a sparse directory with the first key of every block.
+A search looks for the index file, then in its directory, then in the blocks that can hold its captures.
 
 Files are written by tasks under names of their own.  Only those of tasks that succeeded are listed in the
 tables of an archive, so a lost executor or a repeated task leaves at most an unused file behind.
@@ -21,8 +21,9 @@ import hashlib
 import json
 import re
 import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import islice, takewhile
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -38,8 +39,10 @@ from curato.session import new_workspace
 #: Captures in a compressed block of the index.
 BLOCK_CAPTURES = 2_000
 CAPTURES = "key string, archive string, offset bigint, length bigint"
+COLUMNS = ["key", "archive", "offset", "length"]
 RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+PAGE = re.compile("<urn:page:(-?[0-9]+)>")
 PRINTABLE = "".join(map(chr, range(33, 127)))
 
 
@@ -56,16 +59,20 @@ def open_store(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path)
 
 
-def capture_key(url: Column, page_id: Column) -> Column:
-    """The sort key of a capture: reversed host, path and query, then the page's id.
+def url_key(url: Column) -> Column:
+    """The key of a url: reversed host, path and query, and a space, which ends it.
 
     Scheme, user, port and fragment don't count.  Null urls count as empty.
     """
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
     clean = F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20]", "+")
     host = F.array_join(F.reverse(F.split(F.lower(F.regexp_extract(clean, parts, 1)), r"\.")), ",")
-    place = F.lpad(page_id.cast("string"), 20, "0")
-    return F.concat(host, F.lit(")"), F.regexp_extract(clean, parts, 2), F.lit(" "), F.coalesce(place, F.lit("-")))
+    return F.concat(host, F.lit(")"), F.regexp_extract(clean, parts, 2), F.lit(" "))
+
+
+def capture_key(url: Column, page_id: Column) -> Column:
+    """The sort key of a capture: the url's key, then the page's id."""
+    return F.concat(url_key(url), F.coalesce(F.lpad(page_id.cast("string"), 20, "0"), F.lit("-")))
 
 
 def base32_sha1(data: bytes) -> str:
@@ -73,12 +80,15 @@ def base32_sha1(data: bytes) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
-    """A WARC record; with `original`, a revisit of that page, which leaves the payload out."""
+    """A WARC record; with `original`, a revisit of that page, which leaves the payload out.
+
+    The record of a page without an id gets a random one of its own.
+    """
     head = HTTP_HEAD % len(payload)
     block = head if original is not None else head + payload
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn if page_id is None else f'urn:page:{page_id}'}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -99,14 +109,14 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
-    page, original = (fields.get(name, "")[10:-1] for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    page, original = (PAGE.fullmatch(fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
     return {
-        "page_id": int(page) if page else None,
+        "page_id": int(page[1]) if page else None,
         "url": fields.get("WARC-Target-URI"),
         "payload_bytes": int(http.rpartition(b": ")[2]) if revisit else len(payload),
         "payload_digest": fields["WARC-Payload-Digest"][5:] if revisit else base32_sha1(payload),
         "record_type": fields["WARC-Type"],
-        "refers_to": int(original) if original else None,
+        "refers_to": int(original[1]) if original else None,
     }
 
 
@@ -131,7 +141,7 @@ def _archive_writer(folder: str) -> Callable:
                 places.append((key, path, offset, len(data)))
                 offset += len(data)
             if places:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*places)], ["key", "archive", "offset", "length"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*places)], COLUMNS)
         if out is not None:
             out.close()
 
@@ -203,40 +213,47 @@ class IndexFile:
         self.file.seek(offset)
         return json.loads(gzip.decompress(self.file.read(length)))
 
-    def find(self, key: str) -> Iterator[list]:
-        """All captures with `key`, which may go on over several blocks."""
-        place = max(0, bisect_left(self.firsts, key) - 1)
-        while place < len(self.firsts) and self.firsts[place] <= key:
+    def find(self, start: str) -> Iterator[list]:
+        """All captures whose key begins with `start`, a list for each block that holds some."""
+        place = max(0, bisect_left(self.firsts, start) - 1)
+        while place < len(self.firsts) and (self.firsts[place] < start or self.firsts[place].startswith(start)):
             if place != self.place:
                 self.place, self.block = place, self._read(*self.directory[place][1:])
-            start = bisect_left(self.block, key, key=lambda x: x[0])
-            yield from self.block[start : bisect_right(self.block, key, key=lambda x: x[0])]
+            first = bisect_left(self.block, start, key=lambda x: x[0])
+            if found := list(takewhile(lambda x: x[0].startswith(start), islice(self.block, first, None))):
+                yield found
             place += 1
 
 
 def find_captures(archive: Archive, keys: DataFrame) -> DataFrame:
-    """The captures of every different `key` in `keys`, found through the index.
+    """The captures whose key begins with a `key` of `keys`, found through the index.
 
-    The index files' first keys are handed to all tasks: one per index file, however many captures there are.
+    A whole capture key finds one page, `url_key` all captures of a url, `org,example,www)/a/` those below a path,
+    and `org,example` those of a domain and of hosts that begin like it.  A capture is returned once for each different
+    key that finds it; null keys find nothing.  The index files' first keys are handed to all tasks: one per index
+    file, however many captures there are.
     """
     files = [tuple(row) for row in archive.index.orderBy("key").collect()]
     firsts = [row[0] for row in files]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, index = None, None
+        place, index, found = None, None, []
         for batch in batches:
-            found = []
             for key in batch.column("key").to_pylist():
-                at = bisect_right(firsts, key) - 1
-                if at < 0:
-                    continue
-                if at != place:
-                    place, index = at, IndexFile(*files[at][1:])
-                found.extend(index.find(key))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["key", "archive", "offset", "length"])
-
-    wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+                at = max(0, bisect_left(firsts, key) - 1)
+                while at < len(firsts) and (firsts[at] < key or firsts[at].startswith(key)):
+                    if at != place:
+                        place, index = at, IndexFile(*files[at][1:])
+                    for captures in index.find(key):
+                        found += captures
+                        if len(found) >= BLOCK_CAPTURES:
+                            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], COLUMNS)
+                            found = []
+                    at += 1
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], COLUMNS)
+
+    wanted = keys.select("key").where("key is not null").distinct().repartitionByRange("key").sortWithinPartitions("key")
     return wanted.mapInArrow(search, CAPTURES)
 
 
