@@ -43,14 +43,8 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """One row per violating row and rule: table_name, column_name, exhibition_id."""
-    return _union(
-        [
-            df.where(F.col(c).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "exhibition_id"
-            )
-            for c in cols
-        ]
-    )
+    broken = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("column_name"), "exhibition_id")
 
 
 def check_unique(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
@@ -86,16 +80,12 @@ def check_orphans(child: DataFrame, parent: DataFrame, table: str) -> DataFrame:
 def check_column_limits(df: DataFrame, table: str, limits: dict[str, int] | None = None) -> DataFrame:
     """One row per stored value longer than its column's character limit."""
     limits = limits or TEXT_LIMITS[table]
-    return _union(
-        [
-            df.where(F.char_length(c) > n).select(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                "exhibition_id",
-                F.char_length(c).cast("int").alias("text_length"),
-            )
-            for c, n in limits.items()
-        ]
+    over = [
+        F.when(F.char_length(c) > n, F.struct(F.lit(c).alias("column_name"), F.char_length(c).alias("text_length")))
+        for c, n in limits.items()
+    ]
+    return df.select("exhibition_id", F.explode(F.array_compact(F.array(*over))).alias("over")).select(
+        F.lit(table).alias("table_name"), "over.column_name", "exhibition_id", "over.text_length"
     )
 
 
@@ -116,23 +106,29 @@ def limit_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([check_column_limits(tables[t], t) for t in TEXT_LIMITS])
 
 
+def _summary(df: DataFrame, table: str, parents: DataFrame | None) -> DataFrame:
+    """The failing count of each of a table's checks, from one pass over its rows grouped by key."""
+    keys = UNIQUE[table]
+    nulls = {c: F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in NOT_NULL[table]}
+    groups = df.groupBy(*keys).agg(F.count("*").alias("stored_rows"), *nulls.values())
+    failing = {f"not_null:{table}.{c}": F.sum(f"null_{c}") for c in nulls}
+    failing[f"unique:{table}"] = F.count_if((F.col("stored_rows") > 1) & ~any_null(keys))
+    if parents is not None:
+        groups = groups.join(parents.withColumn("known", F.lit(True)), "exhibition_id", "left")
+        failing[f"orphans:{table}"] = F.sum(F.when(F.col("known").isNull(), F.col("stored_rows")))
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(count, F.lit(0)).cast("bigint").alias("failing"))
+        for name, count in failing.items()
+    ]
+    return groups.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+
 def quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared check with the number of failing rows (for a
-    uniqueness check, of duplicated key values).  Thirteen rows."""
-    rows = []
-    for t, cols in NOT_NULL.items():
-        agg = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            rows.append(agg.select(F.lit(f"not_null:{t}.{c}").alias("check_name"), F.col(c).alias("failing")))
-    for t, keys in UNIQUE.items():
-        rows.append(
-            check_unique(tables[t], t, keys).agg(F.count("*").alias("failing"))
-            .select(F.lit(f"unique:{t}").alias("check_name"), "failing")
-        )
-    parent = tables["exhibition_state"]
-    for t in CHILD_TABLES:
-        rows.append(
-            check_orphans(tables[t], parent, t).agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failing"))
-            .select(F.lit(f"orphans:{t}").alias("check_name"), F.col("failing").cast("bigint").alias("failing"))
-        )
-    return _union(rows)
+    uniqueness check, of duplicated key values).  Fifteen rows.
+
+    Each table is read once for all of its checks; the ids of the parent
+    table are read once more, for the orphans.
+    """
+    parents = tables["exhibition_state"].select("exhibition_id").where("exhibition_id is not null").distinct()
+    return _union([_summary(tables[t], t, parents if t in CHILD_TABLES else None) for t in UNIQUE])
