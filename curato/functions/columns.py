@@ -76,10 +76,13 @@ def compact_date(c) -> Column:
 
 
 def compact_datetime(c) -> Column:
-    """Exactly twelve ASCII digits read as yyyyMMddHHmm, else NULL."""
+    """Exactly twelve ASCII digits read as yyyyMMddHHmm, else NULL.
+
+    The session's time zone plays no part, so minutes that its clock change skips are kept.
+    """
     c = _col(c)
-    ts = F.try_to_timestamp(c, F.lit("yyyyMMddHHmm"))
-    return F.when(c.rlike(r"^[0-9]{12}$"), ts.cast("timestamp_ntz"))
+    parted = F.regexp_replace(c, r"(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:00")
+    return F.when(c.rlike(r"\A(?!0000)[0-9]{12}\z"), parted.try_cast("timestamp_ntz"))
 
 
 def lenient_int(v) -> Column:

@@ -121,3 +121,14 @@ def test_images(spark):
                                "a string, b string")
     out = [r[0] for r in df.select(C.first_image(F.col("a"), F.col("b"))).collect()]
     assert out == ["https://s.jpg", "http://a.jpg", None, "https://L.jpg"]
+
+
+def test_compact_datetime_ignores_the_session_time_zone(spark):
+    stamps = ["202603080230", "202602300900", "202611012400", "000011011030", "202611011030\n", "202612312359"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # skips 02:00 to 03:00 on 2026-03-08
+    try:
+        got = one_column(spark, stamps, C.compact_datetime)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2026, 3, 8, 2, 30), None, None, None, None, dt.datetime(2026, 12, 31, 23, 59)]
