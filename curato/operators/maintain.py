@@ -36,17 +36,23 @@ def conform(df: DataFrame, schema, defaults: dict[str, F.Column] | None = None)
 
     JSON text is parsed where the table has a nested column.  A missing or NULL value becomes its column's
     default if there is one; values that don't fit their type become NULL."""
+    if not defaults and df.schema.simpleString() == schema.simpleString():
+        return df
+    types = {f.name: f.dataType for f in df.schema}
     cols = []
     for f in schema.fields:
-        value = F.lit(None).cast(f.dataType)
-        if f.name in df.columns:
-            own, value = df.schema[f.name].dataType, F.col(f.name)
-            if isinstance(own, T.StringType) and isinstance(f.dataType, (T.ArrayType, T.StructType)):
-                value = F.from_json(value, f.dataType)
-            elif own.simpleString() != f.dataType.simpleString():
-                value = value.try_cast(f.dataType)
-        if defaults and f.name in defaults:
-            value = F.coalesce(value, defaults[f.name].cast(f.dataType))
+        own, default = types.get(f.name), (defaults or {}).get(f.name)
+        if own is not None and default is None and own.simpleString() == f.dataType.simpleString():
+            cols.append(F.col(f.name))
+            continue
+        if own is None:
+            value = F.lit(None).cast(f.dataType)
+        elif isinstance(own, T.StringType) and isinstance(f.dataType, (T.ArrayType, T.StructType)):
+            value = F.from_json(f.name, f.dataType)
+        else:
+            value = F.col(f.name).try_cast(f.dataType)
+        if default is not None:
+            value = F.coalesce(value, default.cast(f.dataType))
         cols.append(value.alias(f.name))
     return df.select(*cols)
 
@@ -79,26 +85,13 @@ def upsert_exhibitions(
     b = drop_missing_keys(batch)
     b = conform(keep_last(b, ["exhibition_id"], order_by) if order_by else b, EXHIBITIONS)
     ts = _ts(run_ts)
+    b = b.withColumns({"is_active": F.lit(True), "crawled_at": ts, "updated_at": ts, "_in_b": F.lit(True)})
     t = conform(target, EXHIBITIONS).withColumn("_in_t", F.lit(True))
-    b = b.withColumn("_in_b", F.lit(True))
     j = t.alias("t").join(b.alias("b"), F.col("t.exhibition_id") == F.col("b.exhibition_id"), "full_outer")
-    in_b = F.coalesce(F.col("b._in_b"), F.lit(False))
-    in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
-    out = []
-    for f in EXHIBITIONS.fields:
-        n = f.name
-        if n == "exhibition_id":
-            expr = F.coalesce(F.col("b.exhibition_id"), F.col("t.exhibition_id"))
-        elif n in INSERT_ONLY:
-            expr = F.when(in_t, F.col(f"t.{n}")).otherwise(F.col(f"b.{n}"))
-        elif n == "is_active":
-            expr = F.when(in_b, F.lit(True)).otherwise(F.col("t.is_active"))
-        elif n in ("crawled_at", "updated_at"):
-            expr = F.when(in_b, ts).otherwise(F.col(f"t.{n}"))
-        else:
-            expr = F.when(in_b, F.col(f"b.{n}")).otherwise(F.col(f"t.{n}"))
-        out.append(expr.cast(f.dataType).alias(n))
-    return j.select(*out)
+    return j.selectExpr(*[
+        f"IF(t._in_t, t.{n}, b.{n}) AS {n}" if n in INSERT_ONLY else f"IF(b._in_b, b.{n}, t.{n}) AS {n}"
+        for n in EXHIBITIONS.names
+    ])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -166,15 +159,9 @@ def mark_inactive(target: DataFrame, seen_ids: DataFrame, run_ts) -> DataFrame:
     seen = seen_ids.select("exhibition_id").distinct().withColumn("_seen", F.lit(True))
     j = target.join(seen, "exhibition_id", "left")
     drop = F.coalesce(F.col("is_active"), F.lit(False)) & F.col("_seen").isNull()
-    cols = []
-    for c in target.columns:
-        if c == "is_active":
-            cols.append(F.when(drop, F.lit(False)).otherwise(F.col("is_active")).alias(c))
-        elif c == "updated_at":
-            cols.append(F.when(drop, _ts(run_ts)).otherwise(F.col("updated_at")).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    changed = {"is_active": F.lit(False), "updated_at": _ts(run_ts)}
+    j = j.withColumns({c: F.when(drop, new).otherwise(F.col(c)) for c, new in changed.items() if c in target.columns})
+    return j.select(*target.columns)
 
 
 def deactivation_counts(target: DataFrame, seen_ids: DataFrame) -> DataFrame:

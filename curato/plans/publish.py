@@ -23,17 +23,15 @@ class ModelBuildError(RuntimeError):
     """Raised when a model fails to build; the job stops there."""
 
 
-def publish_models(
+def write_models(
     spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date, root: str
-) -> DataFrame:
-    """Rebuild the seven models and return one row per model with its size.
+) -> dict[str, DataFrame]:
+    """Rebuild the seven models from the warehouse tables, without publishing them yet.
 
-    Marts are written under `root/<mart>.parquet`, where none may exist yet, after the
-    staging views that they read are in place.  The sizes are counted when they are read.
+    Marts are written under `root/<mart>.parquet`, where none may exist yet.  No view is
+    touched, so the models of several states of the warehouse can be built at the same time.
     """
     models = MD.build_models(tables, as_of)
-    for name in MD.STAGING:
-        models[name].createOrReplaceTempView(name)
     marts = {name: f"{root.rstrip('/')}/{name}.parquet" for name in models if name not in MD.STAGING}
 
     def write(name: str) -> None:
@@ -45,9 +43,23 @@ def publish_models(
     # The marts don't depend on each other, so their jobs share the cluster.
     with ThreadPoolExecutor(len(marts)) as pool:
         list(pool.map(write, marts))
-    for name, path in marts.items():
-        models[name] = spark.read.schema(models[name].schema).parquet(path)
-        models[name].createOrReplaceTempView(name)
+    return models | {name: spark.read.schema(models[name].schema).parquet(path) for name, path in marts.items()}
+
+
+def show_models(models: dict[str, DataFrame]) -> None:
+    """Move the view of each model's name to the given version."""
+    for name, df in models.items():
+        df.createOrReplaceTempView(name)
+
+
+def publish_models(
+    spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date, root: str
+) -> DataFrame:
+    """Rebuild and publish the seven models and return one row per model with its size.
+
+    The sizes are counted when they are read."""
+    models = write_models(spark, tables, as_of, root)
+    show_models(models)
     sizes = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), "row_count")
              for name, df in models.items()]
     return reduce(DataFrame.unionByName, sizes)

@@ -3,6 +3,8 @@ region counts and per-run load counts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,17 +24,11 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 def combine_rows(frames: list[DataFrame], names: list[str] | None = None) -> DataFrame:
     """Single-row count frames side by side, as one row.
 
-    Each frame's columns are stacked as (name, value) pairs by a union and
-    folded back by one aggregate, so no join between the frames is needed.
+    Each frame's columns are turned into (name, value) rows, which a union and one aggregate
+    fold back, so no join between the frames is needed and each is computed once.
     """
-    stacked = None
-    order: list[str] = []
-    for df in frames:
-        for c in df.columns:
-            order.append(c)
-            part = df.select(F.lit(c).alias("k"), F.col(c).cast("bigint").alias("v"))
-            stacked = part if stacked is None else stacked.unionByName(part)
-    names = names or order
+    stacked = reduce(DataFrame.union, [df.unpivot([], df.columns, "k", "v") for df in frames])
+    names = names or [c for df in frames for c in df.columns]
     return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
 
 

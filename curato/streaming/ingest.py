@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,15 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curato.plans.batch import Batch, Feeds, build_batch
-from curato.plans.load import EmptyBatchError, Warehouse, apply_batch
+from curato.plans.batch import Batch, Feeds, build_batch, reconstructed_prices
+from curato.plans.load import EmptyBatchError, LoadResult, Warehouse, apply_batch
 from curato.plans.monitor import complete_runs
-from curato.plans.publish import publish_models
+from curato.plans.publish import show_models, write_models
 from curato.plans.reports import REPORT_COLUMNS
 from curato.schemas import MANIFEST_SCHEMA
 
 log = logging.getLogger("curato.ingest")
 
+# Runs whose models are built at the same time, while the next run is loaded.
+RUNS_AT_ONCE = 3
+
 REPORT = (*REPORT_COLUMNS, "seen", "deactivated")
 LEDGER_SCHEMA = T.StructType(
     [
@@ -130,36 +133,50 @@ def apply_runs(
     })
     # An attempt that breaks off leaves its folder behind; the next one takes new ones.
     work = f"{state.root}/{uuid.uuid4().hex[:12]}"
-    batches = _stored_by_run(spark, build_batch(feeds), f"{work}/batches")
-
-    def finish(entry: dict, current: Warehouse, report: DataFrame | None, folder: str) -> None:
-        """Republish the models after a run and record it."""
-        if report is not None:
-            publish_models(spark, current.tables(spark), entry["as_of"], f"{folder}/models")
-            entry |= report.first().asDict()
+    # Exhibitions and price options both need the price trees, which are costly to parse.
+    prices = reconstructed_prices(feeds)
+    prices.write.parquet(f"{work}/prices")
+    prices = spark.read.schema(prices.schema).parquet(f"{work}/prices")
+    batches = _stored_by_run(spark, build_batch(feeds, reconstructed=prices), f"{work}/batches")
+
+    def build(entry: dict, loaded: LoadResult, folder: str) -> dict[str, DataFrame]:
+        """Complete a run's ledger entry with its report and build the models after it."""
+        models = write_models(spark, loaded.tables, entry["as_of"], f"{folder}/models")
+        entry |= loaded.report.first().asDict()
+        return models
+
+    def finish(entry: dict, models: Future | None, before: Future | None) -> None:
+        """Publish the models after a run and record it, unless an earlier run failed."""
+        if before:
+            before.result()
+        if models:
+            show_models(models.result())
         spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(state.ledger)
         log.info("%s %s", entry["status"], entry["run_id"])
 
-    # While one run's models are published, the next run is loaded; runs are recorded in order.
-    with ThreadPoolExecutor(1) as publisher:
-        finished = None
+    # Runs are loaded one after another, and published and recorded in the same order.  The models after a run depend
+    # on its own tables only, which later runs don't change, so those of several runs are built at the same time.
+    finished: list[Future] = []
+    with ThreadPoolExecutor(1) as publisher, ThreadPoolExecutor(RUNS_AT_ONCE) as builders:
         for sequence, run in enumerate(todo, rows[-1]["sequence"] + 1 if rows else 0):
             folder = f"{work}/{run['run_id']}"
-            status, report = "applied", None
+            status, models = "applied", None
             try:
                 own = batches.of_run(run["run_id"])
                 result = apply_batch(spark, warehouse, own, run["as_of"], run["run_ts"], folder)
-                warehouse, report = result.warehouse, result.report
+                warehouse = result.warehouse
             except EmptyBatchError:
                 status = "refused"
             entry = {
                 **dict.fromkeys(LEDGER_SCHEMA.names), **{k: run[k] for k in ("run_id", "as_of", "run_ts")},
                 "sequence": sequence, "status": status, "paths": warehouse.paths, "days": warehouse.days,
             }
-            if finished:
-                finished.result()
-            finished = publisher.submit(finish, entry, warehouse, report, folder)
-        finished.result()
+            if status == "applied":
+                models = builders.submit(build, entry, result, folder)
+            finished.append(publisher.submit(finish, entry, models, finished[-1] if finished else None))
+            if len(finished) > RUNS_AT_ONCE:
+                finished[-1 - RUNS_AT_ONCE].result()
+        finished[-1].result()
 
 
 def start_ingest(

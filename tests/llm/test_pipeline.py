@@ -6,11 +6,12 @@ import random
 import corpus_pipeline
 import numpy as np
 import pytest
-from test_quality import prose
 
 from curato.llm import pieces
 from curato.session import new_workspace
 
+from .test_quality import prose
+
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_every_stage_takes_effect(spark):

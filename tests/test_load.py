@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 import uuid
 from collections import Counter
 
@@ -133,6 +134,25 @@ def test_a_late_run_is_applied_in_its_place(spark, data_root):
     assert states[0] == states[1]
 
 
+def test_models_of_several_runs_are_built_at_the_same_time(spark, data_root, monkeypatch):
+    from curato.streaming import ingest
+
+    root = str(data_root / "sf0.001")
+    manifest = L.read_manifest(spark, root)
+    two = [r["run_id"] for r in complete_runs(manifest).orderBy("apply_order").limit(2).collect()]
+    both, write = threading.Barrier(2, timeout=120), ingest.write_models
+
+    def write_together(*args):
+        both.wait()
+        return write(*args)
+
+    monkeypatch.setattr(ingest, "write_models", write_together)
+    state = ingest.IngestState(new_workspace(spark, "test-together"))
+    ingest.apply_runs(spark, manifest.where(F.col("run_id").isin(two)), root, Warehouse.at(root), state)
+    ledger = state.read_ledger(spark).orderBy("sequence").collect()
+    assert [(r["run_id"], r["status"]) for r in ledger] == [(run_id, "applied") for run_id in two]
+
+
 def test_runs_recorded_out_of_order_are_applied_again():
     from curato.streaming.ingest import runs_to_apply
 
